@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # The 35 raw columns the curation uses, by normalized (trimmed, lower-cased) name.
 RAW_COLUMNS: tuple[str, ...] = (
@@ -78,25 +88,45 @@ STATUS_FILLED: tuple[str, ...] = ("cancelled", "diverted")
 # Columns dropped after enrichment.
 STAGING_COLUMNS: tuple[str, ...] = ("flightdate", "cancelled", "diverted")
 
-CURATED_DDL = (
-    "quarter int, dayofmonth int, dayofweek int, carrier_code string, "
-    "origin string, origin_city string, origin_state string, "
-    "dest string, dest_city string, dest_state string, "
-    "scheduled_dep_time bigint, actual_dep_time bigint, "
-    "dep_delay double, dep_delay_minutes double, dep_delayed_15 double, "
-    "scheduled_arr_time bigint, actual_arr_time bigint, "
-    "arr_delay double, arr_delay_minutes double, arr_delayed_15 double, "
-    "cancellation_code string, scheduled_elapsed_time double, actual_elapsed_time double, "
-    "air_time double, distance int, "
-    "carrier_delay double, weather_delay double, nas_delay double, security_delay double, "
-    "late_aircraft_delay double, flight_date date, "
-    "is_on_time boolean, is_cancelled boolean, is_diverted boolean, "
-    "delay_category string, primary_delay_cause string, day_name string, is_weekend boolean, "
-    "dep_hour int, route string, total_delay_minutes double, date_key int, month_name string, "
-    "year int, month int"
+# The curated fact, in stored column order (year and month are the partition columns).
+CURATED_FIELDS: tuple[tuple[str, str], ...] = (
+    ("quarter", "int"), ("dayofmonth", "int"), ("dayofweek", "int"), ("carrier_code", "string"),
+    ("origin", "string"), ("origin_city", "string"), ("origin_state", "string"),
+    ("dest", "string"), ("dest_city", "string"), ("dest_state", "string"),
+    ("scheduled_dep_time", "bigint"), ("actual_dep_time", "bigint"),
+    ("dep_delay", "double"), ("dep_delay_minutes", "double"), ("dep_delayed_15", "double"),
+    ("scheduled_arr_time", "bigint"), ("actual_arr_time", "bigint"),
+    ("arr_delay", "double"), ("arr_delay_minutes", "double"), ("arr_delayed_15", "double"),
+    ("cancellation_code", "string"), ("scheduled_elapsed_time", "double"),
+    ("actual_elapsed_time", "double"), ("air_time", "double"), ("distance", "int"),
+    ("carrier_delay", "double"), ("weather_delay", "double"), ("nas_delay", "double"),
+    ("security_delay", "double"), ("late_aircraft_delay", "double"), ("flight_date", "date"),
+    ("is_on_time", "boolean"), ("is_cancelled", "boolean"), ("is_diverted", "boolean"),
+    ("delay_category", "string"), ("primary_delay_cause", "string"), ("day_name", "string"),
+    ("is_weekend", "boolean"), ("dep_hour", "int"), ("route", "string"),
+    ("total_delay_minutes", "double"), ("date_key", "int"), ("month_name", "string"),
+    ("year", "int"), ("month", "int"),
 )
-CURATED_SCHEMA: StructType = StructType.fromDDL(CURATED_DDL)
-CURATED_COLUMNS: tuple[str, ...] = tuple(f.name for f in CURATED_SCHEMA.fields)
+
+_TYPES = {
+    "int": IntegerType(), "bigint": LongType(), "double": DoubleType(), "string": StringType(),
+    "date": DateType(), "boolean": BooleanType(), "smallint": ShortType(),
+}
+
+
+def struct_of(fields: tuple[tuple[str, str], ...]) -> StructType:
+    """A nullable StructType from (name, type name) pairs."""
+    return StructType([StructField(n, _TYPES[t], True) for n, t in fields])
+
+
+def ddl_of(fields: tuple[tuple[str, str], ...]) -> str:
+    """The same fields as a DDL column list."""
+    return ", ".join(f"{n} {t}" for n, t in fields)
+
+
+CURATED_SCHEMA: StructType = struct_of(CURATED_FIELDS)
+CURATED_DDL = ddl_of(CURATED_FIELDS)
+CURATED_COLUMNS: tuple[str, ...] = tuple(n for n, _ in CURATED_FIELDS)
 PARTITION_COLUMNS: tuple[str, ...] = ("year", "month")
 
 DIM_DATE_DDL = (
