@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import cleanse, dimensions, explore, kpis, quality, reports
-from tarmac.plans import etl
-from tarmac.schema import DEFAULT_YEAR, RAW_COLUMNS
+from tarmac.plans import etl, incremental, warehouse
+from tarmac.schema import CURATED_COLUMNS, DEFAULT_YEAR, RAW_COLUMNS
+from tarmac.sources import catalog
 from tarmac.sources import curated as lake
 from tarmac.sources import raw as raw_source
-from tarmac.workspace import new_location
+from tarmac.workspace import new_location, shared_dir
 
 
 # ---------------------------------------------------------------- curation stages
@@ -327,3 +328,73 @@ def route_volume_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.carrier_year_scorecard(etl.warehouse_fact(spark, data_dir), _dim_carrier(spark, data_dir))
+
+
+# ---------------------------------------------------------------- warehouse
+
+
+def _warehouse_location(spark: SparkSession) -> str:
+    app = spark.sparkContext.applicationId
+    return f"{shared_dir(spark)}/tarmac/{app}/warehouse/{catalog.DEFAULT_DATABASE}.db"
+
+
+# Which data folder the warehouse namespace was last built from, per session.
+_BUILT: dict[tuple[str, str], str] = {}
+
+
+def _ensure_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    key = (spark.sparkContext.applicationId, catalog.DEFAULT_DATABASE)
+    counts = warehouse.build_warehouse(
+        spark,
+        etl.curated_fact(spark, data_dir),
+        raw_source.read_carrier_names(spark, data_dir),
+        location=_warehouse_location(spark),
+    )
+    _BUILT[key] = data_dir.rstrip("/")
+    return counts
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and fill namespace 'analytics'; returns the stored row count per table."""
+    return _ensure_warehouse(spark, data_dir)
+
+
+def _warehouse_of(spark: SparkSession, data_dir: str) -> None:
+    key = (spark.sparkContext.applicationId, catalog.DEFAULT_DATABASE)
+    if _BUILT.get(key) != data_dir.rstrip("/") or not catalog.table_exists(
+        spark, catalog.DEFAULT_DATABASE, catalog.FACT_TABLE
+    ):
+        _ensure_warehouse(spark, data_dir)
+
+
+def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the curated rows into analytics.fact_flights and count the stored rows per year."""
+    fact = warehouse.load_fact(spark, etl.curated_fact(spark, data_dir), location=_warehouse_location(spark))
+    _BUILT.pop((spark.sparkContext.applicationId, catalog.DEFAULT_DATABASE), None)
+    return warehouse.verify_load(fact)
+
+
+def list_warehouse_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables of namespace 'analytics' after the build, by type then name."""
+    _warehouse_of(spark, data_dir)
+    return catalog.list_objects(spark, catalog.DEFAULT_DATABASE)
+
+
+def cluster_fact_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse fact stored bucketed by carrier and sorted by date and origin, read back."""
+    _warehouse_of(spark, data_dir)
+    return spark.table(catalog.qualified(catalog.DEFAULT_DATABASE, catalog.FACT_TABLE)).select(
+        *CURATED_COLUMNS
+    )
+
+
+# ---------------------------------------------------------------- incremental reload
+
+DEFAULT_CUTOFF = "2024-07-01 00:00:00+00:00"
+
+
+def incremental_month_reload(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Curate rows delivered up to ``cutoff``, then rebuild the months later rows touch."""
+    path = new_location(spark, "incremental")
+    incremental.incremental_reload(_raw_with_delivery(spark, data_dir), cutoff, path)
+    return lake.read_curated(spark, path)
