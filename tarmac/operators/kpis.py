@@ -17,11 +17,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.ratios import exact_ratio
 from tarmac.operators.dimensions import with_carrier_name
 
-ONE = F.lit(1)
-
-
 def flights() -> Column:
-    return F.count(ONE)
+    return F.count(F.lit(1))
 
 
 def on_time_flights() -> Column:

@@ -75,7 +75,7 @@ DELIVERY_BY_MONTH = (
     f"FROM ({RAW_WITH_DELIVERY_SQL}) GROUP BY ALL"
 )
 
-STREAM_ROWS_PER_FILE = (
+ROWS_PER_FILE = (
     "SELECT source_file, CAST(count(*) AS BIGINT) AS row_count, min(delivered_at) AS delivered_first, "
     f"max(delivered_at) AS delivered_last FROM ({RAW_WITH_DELIVERY_SQL}) GROUP BY source_file"
 )
