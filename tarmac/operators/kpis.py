@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.ratios import exact_ratio
 from tarmac.operators.dimensions import with_carrier_name
 
+
 def flights() -> Column:
     return F.count(F.lit(1))
 

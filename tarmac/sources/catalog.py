@@ -38,7 +38,7 @@ def create_namespace(spark: SparkSession, database: str = DEFAULT_DATABASE, loca
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{database}.{table}")
 
 
 def add_columns(spark: SparkSession, database: str, table: str, fields: Sequence[tuple[str, str]]) -> None:

@@ -29,12 +29,19 @@ def normalize_name(name: str) -> str:
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Trim and lower-case every column name; values are untouched."""
+    """Trim and lower-case every column name; values are untouched.
+
+    When two names become equal, the later column wins.  Spark appends
+    partition columns after the file's own columns, so a ``year=2023`` folder
+    takes precedence over a ``Year`` column inside the file.
+    """
     names = [normalize_name(c) for c in df.columns]
-    dupes = {n for n in names if names.count(n) > 1}
-    if dupes:
-        raise ValueError(f"column names collide after normalizing: {sorted(dupes)}")
-    return df.toDF(*names)
+    last = {n: i for i, n in enumerate(names)}
+    if len(last) == len(names):
+        return df.toDF(*names)
+    positional = df.toDF(*[f"_c{i}" for i in range(len(names))])
+    keep = sorted(last.values())
+    return positional.select(*[F.col(f"_c{i}").alias(names[i]) for i in keep])
 
 
 def select_raw_columns(
