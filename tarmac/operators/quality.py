@@ -171,63 +171,67 @@ def infer_raw_schema(tables: dict[str, DataFrame]) -> DataFrame:
     32-bit range, else 'bigint' in 64-bit range, else 'double' when all are
     decimal numbers, else 'date' when all are ``yyyy-MM-dd`` dates, else
     'string'; a column without values is 'string'; timestamp columns are
-    'timestamp'.  One aggregation pass per table computes five flags per column.
+    'timestamp'.  Each table's text columns are unpivoted to (column, value)
+    inside the scan and folded by one grouped aggregate with a handful of
+    counters, whose partial aggregation keeps one row per column per task.
     """
     out = None
     for table_name, df in tables.items():
-        exprs: list[Column] = []
-        kinds: dict[str, str] = {}
-        for field in df.schema.fields:
-            name = field.name.strip().lower()
-            c = F.col(f"`{field.name}`")
-            if isinstance(field.dataType, (TimestampType, TimestampNTZType)):
-                kinds[name] = "timestamp"
-                exprs.append(F.count(c).alias(f"{name}__n"))
-                continue
-            if not isinstance(field.dataType, StringType):
-                kinds[name] = field.dataType.simpleString()
-                exprs.append(F.count(c).alias(f"{name}__n"))
-                continue
-            kinds[name] = "infer"
-            t = F.trim(c)
-            present = c.isNotNull()
-            is_number = t.rlike(DECIMAL_NUMBER)
-            is_integer = t.rlike(r"^[+-]?[0-9]+$")
-            exprs += [
-                F.count(c).alias(f"{name}__n"),
-                F.count_if(present & ~(is_integer & t.try_cast("int").isNotNull())).alias(f"{name}__int"),
-                F.count_if(present & ~(is_integer & t.try_cast("bigint").isNotNull())).alias(f"{name}__bigint"),
-                F.count_if(present & ~is_number).alias(f"{name}__double"),
-                F.count_if(
-                    present & ~(t.rlike(ISO_DATE) & F.try_to_date(t, "yyyy-MM-dd").isNotNull())
-                ).alias(f"{name}__date"),
-            ]
-        stats = df.agg(*exprs)
-        rows = []
-        for name, kind in kinds.items():
-            n = F.col(f"{name}__n")
-            if kind == "infer":
-                inferred = (
-                    F.when(n == 0, F.lit("string"))
-                    .when(F.col(f"{name}__int") == 0, F.lit("int"))
-                    .when(F.col(f"{name}__bigint") == 0, F.lit("bigint"))
-                    .when(F.col(f"{name}__double") == 0, F.lit("double"))
-                    .when(F.col(f"{name}__date") == 0, F.lit("date"))
-                    .otherwise(F.lit("string"))
+        text = [f for f in df.schema.fields if isinstance(f.dataType, StringType)]
+        other = [f for f in df.schema.fields if not isinstance(f.dataType, StringType)]
+        if text:
+            pairs = F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(f.name.strip().lower()).alias("c"), F.col(f"`{f.name}`").alias("v"))
+                        for f in text
+                    ]
                 )
-            else:
-                inferred = F.lit(kind)
-            rows.append(
+            ).alias("p")
+            cells = df.select(pairs).select(F.col("p.c").alias("column_name"), F.trim("p.v").alias("t"))
+            t = F.col("t")
+            present = t.isNotNull()
+            # Casts run only on text that already has the right shape (``when`` is
+            # lazy), so failing casts never run on ordinary text.
+            whole = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
+            is_int = F.coalesce(whole.between(-(2**31), 2**31 - 1), F.lit(False))
+            is_bigint = F.coalesce(whole.between(-(2**63), 2**63 - 1), F.lit(False))
+            is_date = F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd")).isNotNull()
+            stats = cells.groupBy("column_name").agg(
+                F.count(t).alias("non_null"),
+                F.count_if(present & ~is_int).alias("_int"),
+                F.count_if(present & ~is_bigint).alias("_bigint"),
+                F.count_if(present & ~t.rlike(DECIMAL_NUMBER)).alias("_double"),
+                F.count_if(present & ~is_date).alias("_date"),
+            )
+            part = stats.select(
+                F.lit(table_name).alias("table_name"),
+                "column_name",
+                F.when(F.col("non_null") == 0, F.lit("string"))
+                .when(F.col("_int") == 0, F.lit("int"))
+                .when(F.col("_bigint") == 0, F.lit("bigint"))
+                .when(F.col("_double") == 0, F.lit("double"))
+                .when(F.col("_date") == 0, F.lit("date"))
+                .otherwise(F.lit("string"))
+                .alias("inferred_type"),
+                F.col("non_null").cast("bigint"),
+            )
+            out = part if out is None else out.unionByName(part)
+        if other:
+            counts = df.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"_{i}") for i, f in enumerate(other)])
+            rows = [
                 F.struct(
-                    F.lit(name).alias("column_name"),
-                    inferred.alias("inferred_type"),
-                    n.cast("bigint").alias("non_null"),
+                    F.lit(f.name.strip().lower()).alias("column_name"),
+                    F.lit("timestamp" if isinstance(f.dataType, (TimestampType, TimestampNTZType))
+                          else f.dataType.simpleString()).alias("inferred_type"),
+                    F.col(f"_{i}").cast("bigint").alias("non_null"),
                 )
+                for i, f in enumerate(other)
+            ]
+            part = counts.select(F.explode(F.array(*rows)).alias("r")).select(
+                F.lit(table_name).alias("table_name"), "r.column_name", "r.inferred_type", "r.non_null"
             )
-        part = stats.select(F.explode(F.array(*rows)).alias("r")).select(
-            F.lit(table_name).alias("table_name"), "r.column_name", "r.inferred_type", "r.non_null"
-        )
-        out = part if out is None else out.unionByName(part)
+            out = part if out is None else out.unionByName(part)
     return out
 
 
