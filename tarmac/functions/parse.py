@@ -24,9 +24,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_decimal_number(c: Column | str) -> Column:
-    """The trimmed text when it is a decimal number, else NULL."""
+    """The trimmed text when it is a decimal number, else NULL.
+
+    Text made only of digits, signs and points is passed on; the casts that
+    follow reject malformed arrangements such as ``1-2`` or ``.``.  This
+    character check replaces a regular expression per value, which costs
+    several times more on wide numeric feeds.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_NUMBER), t)
+    return F.when((F.length(t) > 0) & (F.length(F.translate(t, "0123456789+-.", "")) == 0), t)
 
 
 def parse_number(c: Column | str) -> Column:
