@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from tarmac.operators.cleanse_sql import (
+    DATE_PATTERN,
+    DECIMAL_PATTERN,
     RAW_SQL,
     RAW_WITH_DELIVERY_SQL,
     as_date,
@@ -104,3 +106,43 @@ CAUSE_SUM_MISMATCH = with_curated(
     "CAST(count_if(total_delay_minutes = 0) AS BIGINT) AS no_cause "
     "FROM fact WHERE arr_delay_minutes > 0 GROUP BY year, carrier_code"
 )
+
+_COLUMNS = (
+    "SELECT table_name, lower(trim(column_name)) AS column_name, CAST(ordinal_position AS INTEGER) AS position, "
+    "data_type FROM information_schema.columns WHERE table_name IN ('flight_records', 'flight_archive')"
+)
+
+RAW_COLUMN_PRESENCE = (
+    f"WITH c AS ({_COLUMNS}), t AS (SELECT DISTINCT table_name FROM c), n AS (SELECT DISTINCT column_name FROM c) "
+    "SELECT t.table_name, n.column_name, c.position IS NOT NULL AS present, c.position "
+    "FROM t CROSS JOIN n LEFT JOIN c ON c.table_name = t.table_name AND c.column_name = n.column_name"
+)
+
+_WHOLE = "TRY_CAST(CASE WHEN regexp_full_match(v, '[+-]?[0-9]+') THEN v END AS DECIMAL(38,0))"
+
+
+def _inferred(table: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, lower(trim(c)) AS column_name, count(v) AS n, "
+        f"count_if(v IS NOT NULL AND NOT coalesce({_WHOLE} BETWEEN -2147483648 AND 2147483647, false)) AS bad_int, "
+        f"count_if(v IS NOT NULL AND NOT coalesce({_WHOLE} BETWEEN -9223372036854775808 AND 9223372036854775807, "
+        "false)) AS bad_bigint, "
+        f"count_if(v IS NOT NULL AND NOT regexp_full_match(v, '{DECIMAL_PATTERN}')) AS bad_double, "
+        f"count_if(v IS NOT NULL AND NOT (regexp_full_match(v, '{DATE_PATTERN}') AND TRY_CAST(v AS DATE) IS NOT NULL)) "
+        "AS bad_date "
+        f"FROM (SELECT c, trim(v) AS v FROM (UNPIVOT (SELECT * EXCLUDE (delivered_at) FROM {table}) "
+        "ON COLUMNS(*) INTO NAME c VALUE v)) GROUP BY c"
+    )
+
+
+INFER_RAW_SCHEMA = (
+    f"WITH c AS ({_COLUMNS}), s AS ({_inferred('flight_records')} UNION ALL {_inferred('flight_archive')}) "
+    "SELECT c.table_name, c.column_name, CASE WHEN c.data_type LIKE 'TIMESTAMP%' THEN 'timestamp' "
+    "WHEN coalesce(s.n, 0) = 0 THEN 'string' WHEN s.bad_int = 0 THEN 'int' WHEN s.bad_bigint = 0 THEN 'bigint' "
+    "WHEN s.bad_double = 0 THEN 'double' WHEN s.bad_date = 0 THEN 'date' ELSE 'string' END AS inferred_type, "
+    "CAST(CASE WHEN c.data_type LIKE 'TIMESTAMP%' THEN (SELECT count(delivered_at) FROM "
+    "(SELECT delivered_at FROM flight_records WHERE c.table_name = 'flight_records' UNION ALL "
+    "SELECT delivered_at FROM flight_archive WHERE c.table_name = 'flight_archive')) "
+    "ELSE coalesce(s.n, 0) END AS BIGINT) AS non_null "
+    "FROM c LEFT JOIN s ON s.table_name = c.table_name AND s.column_name = c.column_name"
+)

@@ -369,8 +369,11 @@ def _warehouse_of(spark: SparkSession, data_dir: str) -> None:
 
 def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the curated rows into analytics.fact_flights and count the stored rows per year."""
+    key = (spark.sparkContext.applicationId, catalog.DEFAULT_DATABASE)
     fact = warehouse.load_fact(spark, etl.curated_fact(spark, data_dir), location=_warehouse_location(spark))
-    _BUILT.pop((spark.sparkContext.applicationId, catalog.DEFAULT_DATABASE), None)
+    if _BUILT.get(key) != data_dir.rstrip("/"):
+        # The dimensions and KPI tables now describe another fact.
+        _BUILT.pop(key, None)
     return warehouse.verify_load(fact)
 
 
