@@ -283,3 +283,31 @@ def carrier_year_scorecard(wfact: DataFrame, dim_carrier: DataFrame) -> DataFram
         mean("_arr").alias("avg_arr_delay"),
         pick.alias("top_cause"),
     )
+
+
+def cancellation_reasons(wfact: DataFrame) -> DataFrame:
+    """Cancelled flights per (carrier, year, cancellation code), with their share of the carrier-year.
+
+    ``share_pct`` is 100 x cancellations with that code / all flights of the
+    carrier in that year, 2 decimals.  The carrier-year totals are re-aggregated
+    from the per-code aggregate, so the fact is scanned and shuffled once.
+    """
+    per_code = wfact.groupBy("carrier_code", "year", "cancellation_code").agg(
+        flights().alias("_flights"), cancellations().alias("cancellations")
+    )
+    totals = per_code.groupBy("carrier_code", "year").agg(F.sum("_flights").alias("_total"))
+    cancelled = per_code.where(F.col("cancellations") > 0)
+    keys = ["carrier_code", "year"]
+    joined = cancelled.join(totals, [cancelled[k].eqNullSafe(totals[k]) for k in keys], "inner")
+    return joined.select(
+        cancelled["carrier_code"], cancelled["year"], "cancellation_code", "cancellations",
+        exact_ratio(F.col("cancellations"), F.col("_total"), 2, 100).alias("share_pct"),
+    )
+
+
+def diversion_rate_by_route(wfact: DataFrame) -> DataFrame:
+    """Diverted flights and the diversion rate (%, 2 decimals) per route and year."""
+    agg = wfact.groupBy("route", "year").agg(
+        flights().alias("total_flights"), F.count_if(F.col("is_diverted")).alias("diverted")
+    )
+    return agg.select("route", "year", "total_flights", "diverted", pct("diverted").alias("diversion_rate"))

@@ -129,3 +129,19 @@ CARRIER_YEAR_SCORECARD = with_curated(
     + f" END AS top_cause FROM (SELECT carrier_code, year, {_P}, {_SUMS} FROM wfact GROUP BY ALL) s "
     "LEFT JOIN carrier_names n ON s.carrier_code = n.carrier_code"
 )
+
+CANCELLATION_REASONS = with_curated(
+    "SELECT c.carrier_code, c.year, c.cancellation_code, c.n AS cancellations, "
+    f"{ratio('c.n', 't.total', 2, 100)} AS share_pct FROM "
+    "(SELECT carrier_code, year, cancellation_code, CAST(count_if(is_cancelled) AS BIGINT) AS n FROM wfact "
+    "GROUP BY ALL HAVING count_if(is_cancelled) > 0) c JOIN "
+    "(SELECT carrier_code, year, count(*) AS total FROM wfact GROUP BY ALL) t "
+    "ON c.carrier_code IS NOT DISTINCT FROM t.carrier_code AND c.year IS NOT DISTINCT FROM t.year"
+)
+
+DIVERSION_RATE_BY_ROUTE = with_curated(
+    "SELECT route, year, total_flights, diverted, "
+    f"{ratio('diverted', 'total_flights', 2, 100)} AS diversion_rate FROM "
+    "(SELECT route, year, CAST(count(*) AS BIGINT) AS total_flights, CAST(count_if(is_diverted) AS BIGINT) "
+    "AS diverted FROM wfact GROUP BY ALL)"
+)

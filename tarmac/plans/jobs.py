@@ -401,3 +401,14 @@ def incremental_month_reload(spark: SparkSession, data_dir: str, cutoff: str = D
     path = new_location(spark, "incremental")
     incremental.incremental_reload(_raw_with_delivery(spark, data_dir), cutoff, path)
     return lake.read_curated(spark, path)
+
+
+# ---------------------------------------------------------------- further dashboard datasets
+
+
+def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cancellation_reasons(etl.warehouse_fact(spark, data_dir))
+
+
+def diversion_rate_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.diversion_rate_by_route(etl.warehouse_fact(spark, data_dir))
