@@ -113,14 +113,28 @@ def primary_delay_cause(
     )
 
 
-def day_name(dayofweek: Column | str = "dayofweek") -> Column:
-    """1 Sunday ... 6 Friday; any other value or NULL is Saturday (the feed's numbering)."""
+# Weekday names and weekend days for a feed that numbers weekdays from Monday (1 = Monday).
+MONDAY_FIRST_NAMES: tuple[str, ...] = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+MONDAY_FIRST_FALLBACK = "Sunday"
+MONDAY_FIRST_WEEKEND: tuple[int, ...] = (6, 7)
+
+
+def day_name(dayofweek: Column | str = "dayofweek", week_start: str = "sunday") -> Column:
+    """Weekday name from the feed's number.
+
+    With ``week_start="sunday"`` (the curated fact's definition): 1 Sunday ...
+    6 Friday, any other value or NULL Saturday.  With ``week_start="monday"``
+    for feeds numbering from Monday: 1 Monday ... 6 Saturday, otherwise Sunday.
+    """
+    if week_start == "monday":
+        return _lookup(_col(dayofweek), MONDAY_FIRST_NAMES, MONDAY_FIRST_FALLBACK)
     return _lookup(_col(dayofweek), WEEKDAY_NAMES, WEEKDAY_FALLBACK)
 
 
-def is_weekend(dayofweek: Column | str = "dayofweek") -> Column:
-    """True for dayofweek 1 or 7; NULL is false."""
-    return F.coalesce(_col(dayofweek).isin(*WEEKEND_DAYS), F.lit(False))
+def is_weekend(dayofweek: Column | str = "dayofweek", week_start: str = "sunday") -> Column:
+    """True for the two weekend numbers (1 and 7 from Sunday, 6 and 7 from Monday); NULL is false."""
+    days = MONDAY_FIRST_WEEKEND if week_start == "monday" else WEEKEND_DAYS
+    return F.coalesce(_col(dayofweek).isin(*days), F.lit(False))
 
 
 def month_name(month: Column | str = "month") -> Column:

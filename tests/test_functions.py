@@ -165,3 +165,9 @@ def test_fill_then_dedup_merges_null_and_zero(spark):
     df = spark.createDataFrame([tuple(base[c] for c in RAW_COLUMNS), tuple(other[c] for c in RAW_COLUMNS)],
                                ", ".join(f"{c} string" for c in RAW_COLUMNS))
     assert cleanse.curate(df).count() == 1
+
+
+def test_monday_first_week_labels(spark):
+    df = spark.createDataFrame([(1,), (6,), (7,), (None,)], "dow int")
+    out = df.select(derive.day_name("dow", "monday"), derive.is_weekend("dow", "monday")).collect()
+    assert [tuple(r) for r in out] == [("Monday", False), ("Saturday", True), ("Sunday", True), ("Sunday", False)]
