@@ -193,6 +193,13 @@ def _dim_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_carrier(etl.curated_fact(spark, data_dir), raw_source.read_carrier_names(spark, data_dir))
 
 
+def _carrier_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names for aggregated rows.  Every code of an aggregate is observed in the fact, and
+    the lookup's codes are unique, so the lookup names them exactly as dim_carrier would,
+    without recomputing the dimension from the fact."""
+    return raw_source.read_carrier_names(spark, data_dir)
+
+
 def _dims(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     fact = etl.curated_fact(spark, data_dir)
     return {
@@ -238,7 +245,7 @@ def airport_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mv_daily_carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.mv_daily_carrier_performance(etl.warehouse_fact(spark, data_dir), _dim_carrier(spark, data_dir))
+    return kpis.mv_daily_carrier_performance(etl.warehouse_fact(spark, data_dir), _carrier_names(spark, data_dir))
 
 
 def mv_route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +253,7 @@ def mv_route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mv_monthly_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.mv_monthly_delay_causes(etl.warehouse_fact(spark, data_dir), _dim_carrier(spark, data_dir))
+    return kpis.mv_monthly_delay_causes(etl.warehouse_fact(spark, data_dir), _carrier_names(spark, data_dir))
 
 
 def mv_hourly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +282,7 @@ def monthly_on_time_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.carrier_ranking(etl.warehouse_fact(spark, data_dir), _dim_carrier(spark, data_dir))
+    return reports.carrier_ranking(etl.warehouse_fact(spark, data_dir), _carrier_names(spark, data_dir))
 
 
 def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,7 +334,7 @@ def route_volume_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.carrier_year_scorecard(etl.warehouse_fact(spark, data_dir), _dim_carrier(spark, data_dir))
+    return reports.carrier_year_scorecard(etl.warehouse_fact(spark, data_dir), _carrier_names(spark, data_dir))
 
 
 # ---------------------------------------------------------------- warehouse
