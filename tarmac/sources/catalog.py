@@ -82,6 +82,23 @@ def overwrite_by_name(df: DataFrame, spark: SparkSession, database: str, table:
     )
 
 
+def append_rows(df: DataFrame, spark: SparkSession, database: str, table: str) -> None:
+    """Insert ``df``'s rows into a table, matching columns by name.
+
+    Appending is not idempotent: running it twice stores the rows twice.  The
+    warehouse build therefore replaces tables (``overwrite_by_name``); this is
+    for callers that add genuinely new rows.
+    """
+    target = spark.table(qualified(database, table)).columns
+    have = {c.lower(): c for c in df.columns}
+    missing = [c for c in target if c.lower() not in have]
+    if missing:
+        raise ValueError(f"{table}: input lacks columns {missing}")
+    df.select(*[F.col(have[c.lower()]).alias(c) for c in target]).write.insertInto(
+        qualified(database, table), overwrite=False
+    )
+
+
 def materialize(df: DataFrame, spark: SparkSession, database: str, table: str) -> None:
     """Store an aggregate under a name, replacing any earlier contents."""
     df.write.mode("overwrite").format("parquet").saveAsTable(qualified(database, table))

@@ -146,8 +146,8 @@ def discover_schema(spark: SparkSession, path: str) -> DataFrame:
     Returns one row per column: ``column_name`` (normalized) and ``data_type``
     as Spark infers it from the values.
     """
-    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
-    rows = [(normalize_name(f.name), f.dataType.simpleString()) for f in df.schema.fields]
+    df = normalize_column_names(spark.read.option("header", True).option("inferSchema", True).csv(path))
+    rows = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     return spark.createDataFrame(rows, "column_name string, data_type string")
 
 

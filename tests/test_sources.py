@@ -102,3 +102,28 @@ def test_curated_round_trip_and_partition_pruning(spark, sf001, scratch_dir):
     # Running the job again replaces the output instead of appending to it.
     lake.write_curated(fact, path)
     assert lake.read_curated(spark, path).count() == fact.count()
+
+
+def test_catalog_tables_by_name(spark):
+    from tarmac.sources import catalog
+
+    db = "tarmac_catalog_case"
+    catalog.create_namespace(spark, db)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.t (a int, b string) USING parquet")
+    catalog.add_columns(spark, db, "t", (("year", "int"), ("a", "int")))
+    assert spark.table(f"{db}.t").columns == ["a", "b", "year"]
+    rows = spark.createDataFrame([("x", 2023, 1)], "b string, year int, a int")
+    catalog.overwrite_by_name(rows, spark, db, "t")
+    catalog.append_rows(rows, spark, db, "t")
+    assert [tuple(r) for r in spark.table(f"{db}.t").collect()] == [(1, "x", 2023), (1, "x", 2023)]
+    catalog.overwrite_by_name(rows, spark, db, "t")
+    assert spark.table(f"{db}.t").count() == 1
+    listed = catalog.list_objects(spark, db).collect()
+    assert [(r.table_schema, r.table_name) for r in listed] == [(db, "t")]
+
+
+def test_discover_schema_infers_types(spark, scratch_dir):
+    header = [HEADER_NAMES.get(c, c) for c in RAW_COLUMNS]
+    _write_csv(f"{scratch_dir}/raw/year=2023/a.csv", header, [_line({"month": "2", "distance": "946.00"})])
+    found = {r.column_name: r.data_type for r in raw_source.discover_schema(spark, f"{scratch_dir}/raw").collect()}
+    assert found["year"] == "int" and found["month"] == "int" and found["distance"] == "double"
