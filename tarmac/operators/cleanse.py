@@ -27,9 +27,12 @@ from tarmac.schema import (
 )
 
 
-def select_flight_columns(raw: DataFrame) -> DataFrame:
-    """Keep the 35 raw columns (already normalized) and give them their curated names."""
-    return raw.select(*[F.col(c).alias(RENAMES.get(c, c)) for c in RAW_COLUMNS])
+def select_flight_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the 35 raw columns (already normalized) and give them their curated names.
+
+    ``keep`` names further columns to carry through the curation stages unchanged.
+    """
+    return raw.select(*[F.col(c).alias(RENAMES.get(c, c)) for c in RAW_COLUMNS], *keep)
 
 
 def cast_types(selected: DataFrame) -> DataFrame:
@@ -48,7 +51,9 @@ def cast_types(selected: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name))
     cols.append(parse_date("flightdate").alias("flight_date"))
-    return selected.select(*cols)
+    typed_names = {n for n, _ in TYPED_COLUMNS}
+    extra = [c for c in selected.columns if c not in typed_names]
+    return selected.select(*cols, *extra)
 
 
 def fill_nulls(typed: DataFrame) -> DataFrame:
@@ -79,9 +84,9 @@ def enrich(filled: DataFrame) -> DataFrame:
     )
 
 
-def drop_staging_columns(enriched: DataFrame) -> DataFrame:
+def drop_staging_columns(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Drop ``flightdate``, ``cancelled`` and ``diverted`` and fix the curated column order."""
-    return enriched.drop(*STAGING_COLUMNS).select(*CURATED_COLUMNS)
+    return enriched.drop(*STAGING_COLUMNS).select(*CURATED_COLUMNS, *keep)
 
 
 def deduplicate(df: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ RAW_WITH_DELIVERY_SQL = (
 )
 
 
-def _typed_select() -> str:
+def typed_select(source: str = "raw", extra: tuple[str, ...] = ()) -> str:
     cols = []
     inverse = {v: k for k, v in RENAMES.items()}
     for name, type_name in TYPED_COLUMNS:
@@ -73,7 +73,7 @@ def _typed_select() -> str:
         else:
             cols.append(f"{raw} AS {name}")
     cols.append(f"{as_date('flightdate')} AS flight_date")
-    return f"SELECT {', '.join(cols)} FROM raw"
+    return f"SELECT {', '.join(cols + list(extra))} FROM {source}"
 
 
 _FILLED = ("carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay",
@@ -113,13 +113,18 @@ ENRICHED_SELECT = (
 )
 
 _TYPED_NAMES = [n for n, _ in TYPED_COLUMNS] + ["flight_date"]
-FILLED_SELECT = "SELECT " + ", ".join(
-    f"coalesce({c}, 0) AS {c}" if c in _FILLED else c for c in _TYPED_NAMES
-) + " FROM typed"
+
+
+def filled_select(source: str = "typed", extra: tuple[str, ...] = ()) -> str:
+    cols = [f"coalesce({c}, 0) AS {c}" if c in _FILLED else c for c in _TYPED_NAMES] + list(extra)
+    return f"SELECT {', '.join(cols)} FROM {source}"
+
+
+FILLED_SELECT = filled_select()
 
 CURATED_CTES = (
     f"raw AS ({RAW_SQL}), "
-    f"typed AS ({_typed_select()}), "
+    f"typed AS ({typed_select()}), "
     f"filled AS ({FILLED_SELECT}), "
     f"enriched AS ({ENRICHED_SELECT}), "
     f"fact AS (SELECT DISTINCT {', '.join(CURATED_COLUMNS)} FROM enriched), "

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 from tarmac.functions.parse import DECIMAL_NUMBER, ISO_DATE, parse_date, parse_integer, parse_number
-from tarmac.schema import RAW_COLUMNS, RENAMES, TYPED_COLUMNS
+from tarmac.schema import CURATED_COLUMNS, RAW_COLUMNS, RENAMES, TYPED_COLUMNS
 
 
 def _raw_year_month(raw: DataFrame) -> DataFrame:
@@ -300,3 +300,35 @@ def cause_sum_mismatch(fact: DataFrame) -> DataFrame:
         F.count_if(F.col("total_delay_minutes") != F.col("arr_delay_minutes")).alias("mismatched"),
         F.count_if(F.col("total_delay_minutes") == F.lit(0)).alias("no_cause"),
     )
+
+
+
+def revision_impact(raw_with_delivery: DataFrame, revision_marker: str = "_rev") -> DataFrame:
+    """Per curated (year, month): how much of the month only revision files supply.
+
+    A raw line comes from a revision file when its ``source_file`` contains
+    ``revision_marker``.  ``rows`` counts distinct curated rows,
+    ``only_in_revisions`` the curated rows that no original file carries, and
+    ``revision_lines`` the raw lines read from revision files.  The flag rides
+    along the deduplicating aggregate (the minimum over the copies of a row),
+    so this costs the one curation shuffle plus aggregates over months.
+    """
+    from tarmac.operators import cleanse
+
+    flagged = raw_with_delivery.withColumn(
+        "_rev", F.coalesce(F.col("source_file").contains(revision_marker), F.lit(False)).cast("int")
+    )
+    keep = ("_rev",)
+    curated = cleanse.drop_staging_columns(
+        cleanse.enrich(cleanse.fill_nulls(cleanse.cast_types(cleanse.select_flight_columns(flagged, keep)))),
+        keep,
+    )
+    per_row = curated.groupBy(*CURATED_COLUMNS).agg(F.min("_rev").alias("_only_rev"))
+    per_month = per_row.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("_only_rev").cast("bigint").alias("only_in_revisions")
+    )
+    lines = _raw_year_month(flagged).groupBy(F.col("year").alias("_y"), F.col("month").alias("_m")).agg(
+        F.sum("_rev").cast("bigint").alias("revision_lines")
+    )
+    cond = per_month["year"].eqNullSafe(lines["_y"]) & per_month["month"].eqNullSafe(lines["_m"])
+    return per_month.join(lines, cond, "inner").select("year", "month", "rows", "only_in_revisions", "revision_lines")

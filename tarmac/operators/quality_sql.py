@@ -5,14 +5,17 @@ from __future__ import annotations
 from tarmac.operators.cleanse_sql import (
     DATE_PATTERN,
     DECIMAL_PATTERN,
+    ENRICHED_SELECT,
     RAW_SQL,
     RAW_WITH_DELIVERY_SQL,
     as_date,
     as_double,
     as_integer,
+    filled_select,
+    typed_select,
     with_curated,
 )
-from tarmac.schema import RAW_COLUMNS, RENAMES, TYPED_COLUMNS
+from tarmac.schema import CURATED_COLUMNS, RAW_COLUMNS, RENAMES, TYPED_COLUMNS
 
 _RAW_YM = (
     f"SELECT *, {as_integer('year', 'int')} AS y, {as_integer('month', 'int')} AS m FROM ({RAW_SQL})"
@@ -146,3 +149,18 @@ INFER_RAW_SCHEMA = (
     "ELSE coalesce(s.n, 0) END AS BIGINT) AS non_null "
     "FROM c LEFT JOIN s ON s.table_name = c.table_name AND s.column_name = c.column_name"
 )
+
+REVISION_IMPACT = (
+    "WITH raw_r AS (SELECT *, CAST(coalesce(contains(source_file, '_rev'), false) AS INTEGER) AS _rev "
+    f"FROM ({RAW_WITH_DELIVERY_SQL})), "
+    f"typed_r AS ({typed_select('raw_r', ('_rev',))}), "
+    f"filled_r AS ({filled_select('typed_r', ('_rev',))}), "
+    f"enriched_r AS ({ENRICHED_SELECT.replace('FROM filled', 'FROM filled_r')}), "
+    f"per_row AS (SELECT {', '.join(CURATED_COLUMNS)}, min(_rev) AS only_rev FROM enriched_r GROUP BY ALL), "
+    "per_month AS (SELECT year, month, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(sum(only_rev) AS BIGINT) AS only_in_revisions FROM per_row GROUP BY ALL), "
+    f"lines AS (SELECT {as_integer('year', 'int')} AS y, {as_integer('month', 'int')} AS m, "
+    "CAST(sum(_rev) AS BIGINT) AS revision_lines FROM raw_r GROUP BY ALL) "
+    "SELECT p.year, p.month, p.rows, p.only_in_revisions, l.revision_lines FROM per_month p JOIN lines l "
+    "ON p.year IS NOT DISTINCT FROM l.y AND p.month IS NOT DISTINCT FROM l.m"
+)

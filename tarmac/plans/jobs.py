@@ -123,6 +123,10 @@ def delivery_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_by_month(_raw_with_delivery(spark, data_dir))
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.revision_impact(_raw_with_delivery(spark, data_dir))
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return dict(zip(raw_source.RAW_TABLES, raw_source.read_raw_tables(spark, data_dir)))
 
