@@ -248,20 +248,30 @@ def airport_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- KPI tables
 
 
+def _stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A warehouse table built from ``data_dir``, building the warehouse first if needed."""
+    _warehouse_of(spark, data_dir)
+    return spark.table(catalog.qualified(catalog.DEFAULT_DATABASE, table))
+
+
 def mv_daily_carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.mv_daily_carrier_performance(etl.warehouse_fact(spark, data_dir), _carrier_names(spark, data_dir))
+    """Stored KPI table: flights, punctuality, delays and cause minutes per day and carrier."""
+    return _stored(spark, data_dir, "mv_daily_carrier_performance")
 
 
 def mv_route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.mv_route_performance(etl.warehouse_fact(spark, data_dir))
+    """Stored KPI table: traffic, delay, distance and punctuality per route text and year."""
+    return _stored(spark, data_dir, "mv_route_performance")
 
 
 def mv_monthly_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.mv_monthly_delay_causes(etl.warehouse_fact(spark, data_dir), _carrier_names(spark, data_dir))
+    """Stored KPI table: flights and cause minutes per month, carrier, cause and severity."""
+    return _stored(spark, data_dir, "mv_monthly_delay_causes")
 
 
 def mv_hourly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.mv_hourly_heatmap(etl.warehouse_fact(spark, data_dir))
+    """Stored KPI table: flights, delay and punctuality per weekday, hour and year."""
+    return _stored(spark, data_dir, "mv_hourly_heatmap")
 
 
 def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

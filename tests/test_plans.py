@@ -6,7 +6,7 @@ import pytest
 
 from tarmac.plans import etl, jobs
 from tarmac.sources import raw as raw_source
-from tarmac.operators import cleanse
+from tarmac.operators import cleanse, kpis
 
 
 def _plan(df) -> str:
@@ -19,13 +19,18 @@ def test_year_query_prunes_partitions_and_columns(spark, sf001):
     assert "ReadSchema: struct<carrier_code:string,is_on_time:boolean>" in plan
 
 
+def _daily(spark, sf001):
+    names = raw_source.read_carrier_names(spark, sf001)
+    return kpis.mv_daily_carrier_performance(etl.warehouse_fact(spark, sf001), names)
+
+
 def test_aggregates_combine_before_the_shuffle(spark, sf001):
-    plan = jobs.mv_daily_carrier_performance(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(_daily(spark, sf001))
     assert "partial_count" in plan and "partial_sum" in plan
 
 
 def test_carrier_names_are_broadcast(spark, sf001):
-    df = jobs.mv_daily_carrier_performance(spark, sf001)
+    df = _daily(spark, sf001)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
