@@ -311,3 +311,16 @@ def diversion_rate_by_route(wfact: DataFrame) -> DataFrame:
         flights().alias("total_flights"), F.count_if(F.col("is_diverted")).alias("diverted")
     )
     return agg.select("route", "year", "total_flights", "diverted", pct("diverted").alias("diversion_rate"))
+
+
+def origin_hour_departure_delay(wfact: DataFrame) -> DataFrame:
+    """Flights and mean departure delay (2 decimals) per origin airport and scheduled hour.
+
+    Shows congestion at hubs by time of day.  A hub with a large share of all
+    departures is no hot spot here: the partial aggregate combines its rows
+    on every map task before the shuffle.
+    """
+    agg = wfact.groupBy("origin", "dep_hour").agg(
+        flights().alias("total_flights"), F.sum("dep_delay_minutes").alias("_dep")
+    )
+    return agg.select("origin", "dep_hour", "total_flights", mean("_dep").alias("avg_dep_delay"))

@@ -145,3 +145,9 @@ DIVERSION_RATE_BY_ROUTE = with_curated(
     "(SELECT route, year, CAST(count(*) AS BIGINT) AS total_flights, CAST(count_if(is_diverted) AS BIGINT) "
     "AS diverted FROM wfact GROUP BY ALL)"
 )
+
+ORIGIN_HOUR_DEPARTURE_DELAY = with_curated(
+    f"SELECT origin, dep_hour, total_flights, {ratio('d', 'total_flights', 2)} AS avg_dep_delay FROM "
+    "(SELECT origin, dep_hour, CAST(count(*) AS BIGINT) AS total_flights, sum(dep_delay_minutes) AS d "
+    "FROM wfact GROUP BY ALL)"
+)

@@ -433,3 +433,7 @@ def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diversion_rate_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.diversion_rate_by_route(etl.warehouse_fact(spark, data_dir))
+
+
+def origin_hour_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.origin_hour_departure_delay(etl.warehouse_fact(spark, data_dir))
