@@ -303,15 +303,13 @@ def cause_sum_mismatch(fact: DataFrame) -> DataFrame:
 
 
 
-def revision_impact(raw_with_delivery: DataFrame, revision_marker: str = "_rev") -> DataFrame:
-    """Per curated (year, month): how much of the month only revision files supply.
+def _curated_with_revision_flag(raw_with_delivery: DataFrame, revision_marker: str) -> tuple[DataFrame, DataFrame]:
+    """The raw lines with a ``_rev`` flag, and the distinct curated rows with ``_only_rev``.
 
     A raw line comes from a revision file when its ``source_file`` contains
-    ``revision_marker``.  ``rows`` counts distinct curated rows,
-    ``only_in_revisions`` the curated rows that no original file carries, and
-    ``revision_lines`` the raw lines read from revision files.  The flag rides
-    along the deduplicating aggregate (the minimum over the copies of a row),
-    so this costs the one curation shuffle plus aggregates over months.
+    ``revision_marker``.  ``_only_rev`` is 1 for a curated row that no original
+    file carries: the minimum of the flag over the copies of the row, so it
+    rides along the one deduplicating aggregate of the curation.
     """
     from tarmac.operators import cleanse
 
@@ -323,7 +321,18 @@ def revision_impact(raw_with_delivery: DataFrame, revision_marker: str = "_rev")
         cleanse.enrich(cleanse.fill_nulls(cleanse.cast_types(cleanse.select_flight_columns(flagged, keep)))),
         keep,
     )
-    per_row = curated.groupBy(*CURATED_COLUMNS).agg(F.min("_rev").alias("_only_rev"))
+    return flagged, curated.groupBy(*CURATED_COLUMNS).agg(F.min("_rev").alias("_only_rev"))
+
+
+def revision_impact(raw_with_delivery: DataFrame, revision_marker: str = "_rev") -> DataFrame:
+    """Per curated (year, month): how much of the month only revision files supply.
+
+    ``rows`` counts distinct curated rows, ``only_in_revisions`` the curated
+    rows that no original file carries, and ``revision_lines`` the raw lines
+    read from revision files.  This costs the one curation shuffle plus
+    aggregates over months.
+    """
+    flagged, per_row = _curated_with_revision_flag(raw_with_delivery, revision_marker)
     per_month = per_row.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("_only_rev").cast("bigint").alias("only_in_revisions")
     )
@@ -332,3 +341,50 @@ def revision_impact(raw_with_delivery: DataFrame, revision_marker: str = "_rev")
     )
     cond = per_month["year"].eqNullSafe(lines["_y"]) & per_month["month"].eqNullSafe(lines["_m"])
     return per_month.join(lines, cond, "inner").select("year", "month", "rows", "only_in_revisions", "revision_lines")
+
+
+def _shift(after: str, before: str) -> Column:
+    """How far a published two-decimal figure moved, computed on decimals so it is exact."""
+    return (F.col(after).cast("decimal(20,2)") - F.col(before).cast("decimal(20,2)")).cast("double")
+
+
+def late_file_kpi_shift(raw_with_delivery: DataFrame, revision_marker: str = "_rev") -> DataFrame:
+    """Per curated flight month: how much on-time share and mean arrival delay moved with revisions.
+
+    *Before* is the month as the original files alone curate it (distinct rows
+    some original file carries); *after* is the month with the revision files
+    added (all distinct curated rows).  For each: flights, on-time share (%)
+    and mean arrival delay minutes, both with 2 decimals, and the shift
+    ``after - before``.  The before figures and the shifts are NULL for a month
+    that only revision files supply.  One curation shuffle plus one aggregate
+    over months, whose row count is bounded by the calendar.
+    """
+    from tarmac.functions.ratios import exact_ratio
+
+    _, per_row = _curated_with_revision_flag(raw_with_delivery, revision_marker)
+    original = F.col("_only_rev") == F.lit(0)
+    arr = F.col("arr_delay_minutes")
+    per_month = per_row.groupBy("year", "month").agg(
+        F.count_if(original).alias("flights_before"),
+        F.count(F.lit(1)).alias("flights_after"),
+        F.count_if(original & F.col("is_on_time")).alias("_on_time_before"),
+        F.count_if(F.col("is_on_time")).alias("_on_time_after"),
+        F.sum(F.when(original, arr)).alias("_arr_before"),
+        F.sum(arr).alias("_arr_after"),
+    )
+    figures = per_month.select(
+        "year", "month", "flights_before", "flights_after",
+        exact_ratio(F.col("_on_time_before"), F.col("flights_before"), 2, 100).alias("on_time_pct_before"),
+        exact_ratio(F.col("_on_time_after"), F.col("flights_after"), 2, 100).alias("on_time_pct_after"),
+        exact_ratio(F.coalesce(F.col("_arr_before"), F.lit(0.0)), F.col("flights_before"), 2)
+        .alias("avg_arr_delay_before"),
+        exact_ratio(F.coalesce(F.col("_arr_after"), F.lit(0.0)), F.col("flights_after"), 2)
+        .alias("avg_arr_delay_after"),
+    )
+    return figures.select(
+        "year", "month", "flights_before", "flights_after",
+        "on_time_pct_before", "on_time_pct_after",
+        _shift("on_time_pct_after", "on_time_pct_before").alias("on_time_pct_shift"),
+        "avg_arr_delay_before", "avg_arr_delay_after",
+        _shift("avg_arr_delay_after", "avg_arr_delay_before").alias("avg_arr_delay_shift"),
+    )

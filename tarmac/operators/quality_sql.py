@@ -12,6 +12,7 @@ from tarmac.operators.cleanse_sql import (
     as_double,
     as_integer,
     filled_select,
+    ratio,
     typed_select,
     with_curated,
 )
@@ -164,3 +165,31 @@ REVISION_IMPACT = (
     "SELECT p.year, p.month, p.rows, p.only_in_revisions, l.revision_lines FROM per_month p JOIN lines l "
     "ON p.year IS NOT DISTINCT FROM l.y AND p.month IS NOT DISTINCT FROM l.m"
 )
+
+
+def _shift_sql(after: str, before: str) -> str:
+    return f"CAST(CAST({after} AS DECIMAL(20,2)) - CAST({before} AS DECIMAL(20,2)) AS DOUBLE)"
+
+
+LATE_FILE_KPI_SHIFT = (
+    "WITH raw_r AS (SELECT *, CAST(coalesce(contains(source_file, '_rev'), false) AS INTEGER) AS _rev "
+    f"FROM ({RAW_WITH_DELIVERY_SQL})), "
+    f"typed_r AS ({typed_select('raw_r', ('_rev',))}), "
+    f"filled_r AS ({filled_select('typed_r', ('_rev',))}), "
+    f"enriched_r AS ({ENRICHED_SELECT.replace('FROM filled', 'FROM filled_r')}), "
+    f"per_row AS (SELECT {', '.join(CURATED_COLUMNS)}, min(_rev) AS only_rev FROM enriched_r GROUP BY ALL), "
+    "per_month AS (SELECT year, month, "
+    "CAST(count_if(only_rev = 0) AS BIGINT) AS flights_before, CAST(count(*) AS BIGINT) AS flights_after, "
+    "count_if(only_rev = 0 AND is_on_time) AS ob, count_if(is_on_time) AS oa, "
+    "coalesce(sum(CASE WHEN only_rev = 0 THEN arr_delay_minutes END), 0) AS ab, "
+    "coalesce(sum(arr_delay_minutes), 0) AS aa FROM per_row GROUP BY ALL), "
+    "figures AS (SELECT year, month, flights_before, flights_after, "
+    f"{ratio('ob', 'flights_before', 2, 100)} AS on_time_pct_before, "
+    f"{ratio('oa', 'flights_after', 2, 100)} AS on_time_pct_after, "
+    f"{ratio('ab', 'flights_before', 2)} AS avg_arr_delay_before, "
+    f"{ratio('aa', 'flights_after', 2)} AS avg_arr_delay_after FROM per_month) "
+    "SELECT year, month, flights_before, flights_after, on_time_pct_before, on_time_pct_after, "
+    f"{_shift_sql('on_time_pct_after', 'on_time_pct_before')} AS on_time_pct_shift, "
+    "avg_arr_delay_before, avg_arr_delay_after, "
+    f"{_shift_sql('avg_arr_delay_after', 'avg_arr_delay_before')} AS avg_arr_delay_shift FROM figures"
+)

@@ -127,6 +127,10 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.revision_impact(_raw_with_delivery(spark, data_dir))
 
 
+def late_file_kpi_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_file_kpi_shift(_raw_with_delivery(spark, data_dir))
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return dict(zip(raw_source.RAW_TABLES, raw_source.read_raw_tables(spark, data_dir)))
 
