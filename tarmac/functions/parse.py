@@ -13,43 +13,50 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarmac.schema import quote_name
+
 # A decimal number: optional sign, then digits with an optional fraction, or a bare fraction.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # The only accepted date layout.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _text(name: str) -> str:
+    return f"trim({quote_name(name)})"
+
+
+def _decimal_text_sql(name: str) -> str:
+    t = _text(name)
+    return f"CASE WHEN length({t}) > 0 AND length(translate({t}, '0123456789+-.', '')) = 0 THEN {t} END"
 
 
-def parse_decimal_number(c: Column | str) -> Column:
-    """The trimmed text when it is a decimal number, else NULL.
+def parse_decimal_number(name: str) -> Column:
+    """The trimmed text of column ``name`` when it is a decimal number, else NULL.
 
     Text made only of digits, signs and points is passed on; the casts that
     follow reject malformed arrangements such as ``1-2`` or ``.``.  This
     character check replaces a regular expression per value, which costs
-    several times more on wide numeric feeds.
+    several times more on wide numeric feeds.  Each helper here is one SQL
+    expression, so a projection over dozens of columns is cheap to build.
     """
-    t = F.trim(_col(c))
-    return F.when((F.length(t) > 0) & (F.length(F.translate(t, "0123456789+-.", "")) == 0), t)
+    return F.expr(_decimal_text_sql(name))
 
 
-def parse_number(c: Column | str) -> Column:
+def parse_number(name: str) -> Column:
     """Text -> double; blanks around the number are ignored, anything else is NULL."""
-    return parse_decimal_number(c).try_cast("double")
+    return F.expr(f"try_cast({_decimal_text_sql(name)} AS DOUBLE)")
 
 
-def parse_integer(c: Column | str, type_name: str = "int") -> Column:
+def parse_integer(name: str, type_name: str = "int") -> Column:
     """Text -> int or bigint, truncating a fraction toward zero (``946.00`` -> 946).
 
     The number goes through ``decimal(38,18)`` so that bigint-sized values keep
     every digit; a value outside the target range becomes NULL.
     """
-    return parse_decimal_number(c).try_cast("decimal(38,18)").try_cast(type_name)
+    return F.expr(f"try_cast(try_cast({_decimal_text_sql(name)} AS DECIMAL(38,18)) AS {type_name})")
 
 
-def parse_date(c: Column | str) -> Column:
+def parse_date(name: str) -> Column:
     """Text in ``yyyy-MM-dd`` form -> date; any other text or an invalid day is NULL."""
-    s = _col(c)
-    return F.when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
+    s = quote_name(name)
+    return F.expr(f"CASE WHEN {s} RLIKE '{ISO_DATE}' THEN try_to_date({s}, 'yyyy-MM-dd') END")

@@ -24,6 +24,7 @@ from tarmac.schema import (
     STATUS_FILLED,
     TYPED_COLUMNS,
     ZERO_FILLED,
+    quote_name,
 )
 
 
@@ -32,7 +33,8 @@ def select_flight_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
     ``keep`` names further columns to carry through the curation stages unchanged.
     """
-    return raw.select(*[F.col(c).alias(RENAMES.get(c, c)) for c in RAW_COLUMNS], *keep)
+    renamed = [f"{quote_name(c)} AS {quote_name(RENAMES.get(c, c))}" for c in RAW_COLUMNS]
+    return raw.selectExpr(*renamed, *[quote_name(k) for k in keep])
 
 
 def cast_types(selected: DataFrame) -> DataFrame:

@@ -146,3 +146,8 @@ DIMENSION_WIDTHS: dict[str, dict[str, int]] = {
 
 # Default year of the one-year exploratory queries.
 DEFAULT_YEAR = 2023
+
+
+def quote_name(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"

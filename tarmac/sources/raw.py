@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.schema import RAW_COLUMNS
+from tarmac.schema import RAW_COLUMNS, quote_name
 
 # Name of each raw table inside a data folder (one Parquet dataset per table).
 RAW_TABLES: tuple[str, ...] = ("flight_records", "flight_archive")
@@ -51,18 +51,18 @@ def select_raw_columns(
 
     Columns this layout lacks become NULL strings; values are passed through as
     text, exactly as stored.  ``extra`` names further columns to keep as they are
-    (for example delivery metadata).
+    (for example delivery metadata).  The projection is sent to Spark as one
+    list of SQL expressions, so building it costs one call however wide the
+    layout is.
     """
     df = normalize_column_names(df)
     have = set(df.columns)
-    cols: list[Column] = []
+    exprs: list[str] = []
     for name in columns:
-        if name in have:
-            cols.append(F.col(name).cast("string").alias(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
-    cols += [F.col(normalize_name(e)) for e in extra]
-    return df.select(*cols)
+        source = quote_name(name) if name in have else "NULL"
+        exprs.append(f"CAST({source} AS STRING) AS {quote_name(name)}")
+    exprs += [quote_name(normalize_name(e)) for e in extra]
+    return df.selectExpr(*exprs)
 
 
 def check_layouts(layouts: Iterable[DataFrame], columns: Sequence[str] = RAW_COLUMNS) -> None:
