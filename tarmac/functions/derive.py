@@ -47,12 +47,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _lookup(key: Column, names: Sequence[str], fallback: str) -> Column:
-    """``names[key - 1]`` for 1 <= key <= len(names), else ``fallback`` (NULL included)."""
-    pairs = []
-    for i, name in enumerate(names, start=1):
-        pairs += [F.lit(i), F.lit(name)]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), key), F.lit(fallback))
+    """``names[key - 1]`` for 1 <= key <= len(names), else ``fallback`` (NULL included).
+
+    The map literal is one SQL expression, so building it costs one call to Spark.
+    """
+    entries = ", ".join(f"{i}, {_sql_text(name)}" for i, name in enumerate(names, start=1))
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(fallback))
 
 
 def is_on_time(arr_delay: Column | str = "arr_delay", limit: float = ON_TIME_MINUTES) -> Column:
