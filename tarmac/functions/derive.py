@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac.schema import CAUSES
+from tarmac.schema import CAUSES, quote_name
 
 # Severity bands of the arrival delay: (inclusive upper bound in minutes, label).
 # Delays above the last bound fall in EXTREME_LABEL.
@@ -79,42 +79,44 @@ def is_diverted(diverted: Column | str = "diverted") -> Column:
 
 
 def delay_category(
-    cancelled: Column | str = "cancelled",
-    arr_delay: Column | str = "arr_delay",
+    cancelled: str = "cancelled",
+    arr_delay: str = "arr_delay",
     bands: Sequence[tuple[float, str]] = DELAY_BANDS,
     extreme: str = EXTREME_LABEL,
 ) -> Column:
-    """Severity band: Cancelled, Unknown (NULL delay), then the first band whose bound holds."""
-    d = _col(arr_delay)
-    expr = F.when(_col(cancelled) == F.lit(1.0), F.lit(CANCELLED_LABEL)).when(
-        d.isNull(), F.lit(UNKNOWN_LABEL)
-    )
-    for bound, label in bands:
-        expr = expr.when(d <= F.lit(bound), F.lit(label))
-    return expr.otherwise(F.lit(extreme))
+    """Severity band: Cancelled, Unknown (NULL delay), then the first band whose bound holds.
+
+    Built as one SQL ``CASE`` over the named columns (one call to Spark).
+    """
+    d = quote_name(arr_delay)
+    branches = [
+        f"WHEN {quote_name(cancelled)} = 1.0 THEN {_sql_text(CANCELLED_LABEL)}",
+        f"WHEN {d} IS NULL THEN {_sql_text(UNKNOWN_LABEL)}",
+    ]
+    branches += [f"WHEN {d} <= {bound!r} THEN {_sql_text(label)}" for bound, label in bands]
+    return F.expr(f"CASE {' '.join(branches)} ELSE {_sql_text(extreme)} END")
 
 
 def primary_delay_cause(
-    cancelled: Column | str = "cancelled",
-    arr_delay: Column | str = "arr_delay",
+    cancelled: str = "cancelled",
+    arr_delay: str = "arr_delay",
     causes: Sequence[tuple[str, str]] = CAUSES,
 ) -> Column:
     """Main cause of a late flight: the largest positive cause column, ties to the earliest.
 
     Cancelled flights are 'Cancelled'; a delay <= 0 is 'None' (a NULL delay skips
     that rule); a late flight with no positive cause is 'Other'.  The cause
-    columns must already be NULL-free.
+    columns must already be NULL-free.  Built as one SQL ``CASE`` over the named
+    columns (one call to Spark).
     """
-    top = F.greatest(*[_col(c) for c, _ in causes])
-    pick = None
-    for c, label in causes:
-        cond = (_col(c) == top) & (top > F.lit(0))
-        pick = F.when(cond, F.lit(label)) if pick is None else pick.when(cond, F.lit(label))
-    pick = pick.otherwise(F.lit(NO_CAUSE_LABEL))
-    return (
-        F.when(_col(cancelled) == F.lit(1.0), F.lit(CANCELLED_LABEL))
-        .when(_col(arr_delay) <= F.lit(0), F.lit(NO_DELAY_LABEL))
-        .otherwise(pick)
+    top = f"greatest({', '.join(quote_name(c) for c, _ in causes)})"
+    picks = " ".join(
+        f"WHEN {quote_name(c)} = {top} AND {top} > 0 THEN {_sql_text(label)}" for c, label in causes
+    )
+    return F.expr(
+        f"CASE WHEN {quote_name(cancelled)} = 1.0 THEN {_sql_text(CANCELLED_LABEL)} "
+        f"WHEN {quote_name(arr_delay)} <= 0 THEN {_sql_text(NO_DELAY_LABEL)} "
+        f"ELSE CASE {picks} ELSE {_sql_text(NO_CAUSE_LABEL)} END END"
     )
 
 
