@@ -97,7 +97,11 @@ def build_warehouse(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Create, load and populate the whole warehouse; returns the stored row count per table."""
-    fact = load_fact(spark, curated, database, location, buckets)
-    build_dimensions(spark, fact, carrier_names, database)
-    build_kpi_tables(spark, fact, database)
+    load_fact(spark, curated, database, location, buckets)
+    # Dimensions and KPI tables aggregate by carrier among other keys; read the
+    # fact in splits so that a large carrier is not aggregated by one task.
+    with catalog.file_split_reads(spark):
+        fact = spark.table(qualified(database, FACT_TABLE))
+        build_dimensions(spark, fact, carrier_names, database)
+        build_kpi_tables(spark, fact, database)
     return table_counts(spark, database)

@@ -8,7 +8,8 @@ airport filters skip row groups by their min/max statistics.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,25 @@ FACT_BASE_FIELDS = tuple(f for f in CURATED_FIELDS if f[0] not in ("year", "mont
 FACT_ADDED_FIELDS = (("year", "int"), ("month", "int"))
 
 
+@contextmanager
+def file_split_reads(spark: SparkSession) -> Iterator[None]:
+    """Plan the actions run inside with bucketed tables read in ordinary file splits.
+
+    An aggregate keyed by the bucket column (or by keys that include it) is
+    otherwise planned on a bucketed scan without a shuffle, one task per
+    bucket: a carrier holding a third of all rows would be aggregated by one
+    task.  Read in splits, the aggregate combines map-side first and shuffles
+    only partial rows.  The session setting is restored on leaving.
+    """
+    key = "spark.sql.sources.bucketing.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 

@@ -55,3 +55,19 @@ def test_curation_is_one_dedup_shuffle(spark, sf001):
 
 def test_curated_lake_is_written_once_per_session(spark, sf001):
     assert etl.curated_lake(spark, sf001) == etl.curated_lake(spark, sf001)
+
+
+def test_warehouse_aggregates_read_the_fact_in_splits(spark, sf001):
+    from tarmac.sources import catalog
+
+    jobs.list_warehouse_objects(spark, sf001)
+    fact = spark.table(catalog.qualified(catalog.DEFAULT_DATABASE, catalog.FACT_TABLE))
+    names = raw_source.read_carrier_names(spark, sf001)
+    before = spark.conf.get("spark.sql.sources.bucketing.enabled")
+    bucketed = _plan(kpis.mv_daily_carrier_performance(fact, names))
+    assert "Bucketed: true" in bucketed
+    with catalog.file_split_reads(spark):
+        split = _plan(kpis.mv_daily_carrier_performance(fact, names))
+    assert "Bucketed: true" not in split
+    assert "Exchange hashpartitioning" in split and "partial_count" in split
+    assert spark.conf.get("spark.sql.sources.bucketing.enabled") == before
