@@ -42,9 +42,25 @@ def parse_decimal_number(name: str) -> Column:
     return F.expr(_decimal_text_sql(name))
 
 
+def number_sql(name: str) -> str:
+    """SQL of ``parse_number``, for building larger expressions."""
+    return f"try_cast({_decimal_text_sql(name)} AS DOUBLE)"
+
+
+def integer_sql(name: str, type_name: str = "int") -> str:
+    """SQL of ``parse_integer``, for building larger expressions."""
+    return f"try_cast(try_cast({_decimal_text_sql(name)} AS DECIMAL(38,18)) AS {type_name})"
+
+
+def date_sql(name: str) -> str:
+    """SQL of ``parse_date``, for building larger expressions."""
+    s = quote_name(name)
+    return f"CASE WHEN {s} RLIKE '{ISO_DATE}' THEN try_to_date({s}, 'yyyy-MM-dd') END"
+
+
 def parse_number(name: str) -> Column:
     """Text -> double; blanks around the number are ignored, anything else is NULL."""
-    return F.expr(f"try_cast({_decimal_text_sql(name)} AS DOUBLE)")
+    return F.expr(number_sql(name))
 
 
 def parse_integer(name: str, type_name: str = "int") -> Column:
@@ -53,10 +69,9 @@ def parse_integer(name: str, type_name: str = "int") -> Column:
     The number goes through ``decimal(38,18)`` so that bigint-sized values keep
     every digit; a value outside the target range becomes NULL.
     """
-    return F.expr(f"try_cast(try_cast({_decimal_text_sql(name)} AS DECIMAL(38,18)) AS {type_name})")
+    return F.expr(integer_sql(name, type_name))
 
 
 def parse_date(name: str) -> Column:
     """Text in ``yyyy-MM-dd`` form -> date; any other text or an invalid day is NULL."""
-    s = quote_name(name)
-    return F.expr(f"CASE WHEN {s} RLIKE '{ISO_DATE}' THEN try_to_date({s}, 'yyyy-MM-dd') END")
+    return F.expr(date_sql(name))

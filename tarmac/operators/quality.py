@@ -15,8 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
-from tarmac.functions.parse import DECIMAL_NUMBER, ISO_DATE, parse_date, parse_integer, parse_number
-from tarmac.schema import CURATED_COLUMNS, RAW_COLUMNS, RENAMES, TYPED_COLUMNS
+from tarmac.functions.parse import (
+    DECIMAL_NUMBER,
+    ISO_DATE,
+    date_sql,
+    integer_sql,
+    number_sql,
+    parse_integer,
+)
+from tarmac.schema import CURATED_COLUMNS, RAW_COLUMNS, RENAMES, TYPED_COLUMNS, quote_name
 
 
 def _raw_year_month(raw: DataFrame) -> DataFrame:
@@ -139,24 +146,30 @@ def table_shape(spark: SparkSession, layouts: Sequence[DataFrame], stages: dict[
     )
 
 
-def _cast_of(raw_name: str) -> Column | None:
-    """The curation's cast of one raw column, or None for text columns."""
+def _cast_sql(raw_name: str) -> str | None:
+    """SQL of the curation's cast of one raw column, or None for text columns."""
     if raw_name == "flightdate":
-        return parse_date("flightdate")
+        return date_sql("flightdate")
     curated = RENAMES.get(raw_name, raw_name)
     type_name = dict(TYPED_COLUMNS)[curated]
     if type_name in ("int", "bigint"):
-        return parse_integer(raw_name, type_name)
+        return integer_sql(raw_name, type_name)
     if type_name == "double":
-        return parse_number(raw_name)
+        return number_sql(raw_name)
     return None
 
 
 def unparseable_values(raw: DataFrame) -> DataFrame:
-    """Per numeric or date raw column: values present as text whose cast is NULL."""
-    checks = [(c, _cast_of(c)) for c in RAW_COLUMNS]
+    """Per numeric or date raw column: values present as text whose cast is NULL.
+
+    One global aggregate over the feed; its counts are written as SQL so the
+    plan over some thirty columns is built in one call to Spark.
+    """
+    checks = [(c, _cast_sql(c)) for c in RAW_COLUMNS]
     checks = [(c, e) for c, e in checks if e is not None]
-    agg = raw.agg(*[F.count_if(F.col(c).isNotNull() & e.isNull()).alias(c) for c, e in checks])
+    agg = raw.selectExpr(
+        *[f"count_if({quote_name(c)} IS NOT NULL AND ({e}) IS NULL) AS {quote_name(c)}" for c, e in checks]
+    )
     return _unpivot(agg, [c for c, _ in checks], "column_name", "bad_values")
 
 
