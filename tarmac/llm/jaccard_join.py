@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.shingles import closed_text, mixed, shingle_sets
 from tarmac.llm.store import stored
 
-#: Sets with similarity 0.8 agree on one of 28 keys of 3 minima but for 2 pairs in a billion.
-KEYS, MINIMA = 28, 3
+#: Sets with similarity 0.8 agree on one of 32 keys of 4 minima but for 5 pairs in 100 million.
+KEYS, MINIMA = 32, 4
 BITS = 1024
 FACTORS = np.random.default_rng(3).integers(0, 2**63, (KEYS * MINIMA, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -106,9 +106,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
 
 
 def tiles_of(nodes: DataFrame, percent: int) -> DataFrame:
-    """(tile, node): a set is in the tiles of its own size band, and of the next if a similar set may be there.
+    """(tile, turn, node, n_shingles): a set is in the tiles of its own size band, and of the next if a similar set may be there.
 
-    A band ends where the next power of two begins.
+    A band ends where the next power of two begins. ``turn`` is the key's place among the set's keys.
     """
 
     def band(size: Column) -> Column:
@@ -116,8 +116,10 @@ def tiles_of(nodes: DataFrame, percent: int) -> DataFrame:
 
     n = F.col("n_shingles")
     bands = F.array_distinct(F.array(band(n), band(F.floor(n * 100 / percent))))
-    tiles = F.flatten(F.transform(bands, lambda b: F.transform("keys", lambda k: F.xxhash64(k, b))))
-    return nodes.select("node", F.explode(tiles).alias("tile"))
+    tiles = F.flatten(
+        F.transform(bands, lambda b: F.transform("keys", lambda k, i: F.struct(F.xxhash64(k, b).alias("tile"), i.alias("turn"))))
+    )
+    return nodes.select("node", "n_shingles", F.explode(tiles).alias("at")).select("at.tile", "at.turn", "node", "n_shingles")
 
 
 def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -137,33 +139,39 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         )
     )
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
-    side = sets.select("node", F.struct("n_shingles", "bitmap").alias("set"))
+    side = sets.select("node", F.struct("n_shingles", "bitmap", "keys").alias("set"))
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Pairs that sizes and bitmaps leave open."""
-        a, b = side.toDF("a", "x"), side.toDF("b", "y")
-        open_pairs = pairs.join(a, "a").join(b, "b").where(
-            may_be_similar(F.col("x.n_shingles"), F.col("x.bitmap"), F.col("y.n_shingles"), F.col("y.bitmap"), percent)
-        )
-        return stored(open_pairs.select("a", "b"))
+    def open_pair(x: str, y: str) -> Column:
+        """Whether sizes and bitmaps leave a pair of sets open."""
+        return may_be_similar(*(F.col(f"{s}.{c}") for s in (x, y) for c in ("n_shingles", "bitmap")), percent)
 
-    # Tie every member of a tile to the tile's least one.
+    # Tie every member of a tile to the tile's least one and to the one before it by size.
     tiles = tiles_of(sets, percent)
     centres = tiles.groupBy("tile").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
     shared = stored(tiles.join(centres.where("members > 1").drop("members"), "tile"))
-    ties = candidates(shared.where("node > centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
-    tied = stored(similar_pairs(ties, texts, percent))
+    before = F.lag("node").over(Window.partitionBy("tile").orderBy("n_shingles", "node"))
+    ties = (
+        shared.withColumn("before", before)
+        .select("node", F.explode(F.array("centre", "before")).alias("other"))
+        .where("node <> other")
+        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+        .distinct()
+    )
+    ties = ties.join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b").where(open_pair("x", "y")).select("a", "b")
+    tied = stored(similar_pairs(stored(ties), texts, percent))
     group = stored(connected_components(tied))
 
-    # Members that their tile's centre didn't draw into its group meet all others of the tile.
+    # Members outside their tile's main group meet all others of the tile, in the first tile that two share.
     in_group = shared.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
     of_centre = group.select(F.col("node").alias("centre"), F.col("component").alias("main"))
     in_group = stored(in_group.join(of_centre, "centre", "left").withColumn("main", F.coalesce("main", "centre")))
-    outside = in_group.where("component <> main")
-    left = outside.select("tile", F.col("node").alias("u"), F.col("component").alias("u_component"))
-    right = in_group.where("node <> centre").select("tile", F.col("node").alias("v"), F.col("component").alias("v_component"))
-    met = left.join(right, "tile").where("u_component <> v_component")
-    rest = candidates(met.select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct())
+    outside = stored(in_group.where("component <> main").select("tile", "turn", "node", "component"))
+    left = outside.join(side, "node").toDF("u", "tile", "turn", "u_component", "x")
+    met = in_group.join(outside.select("tile").distinct(), "tile", "left_semi").select("node", "tile", "component")
+    right = met.join(side, "node").toDF("v", "tile", "v_component", "y")
+    first_shared = F.array_position(F.zip_with("x.keys", "y.keys", lambda k, j: k == j), True) == F.col("turn") + 1
+    pairs = left.join(right, (left.tile == right.tile) & (F.col("u_component") != F.col("v_component")) & open_pair("x", "y") & first_shared)
+    rest = stored(pairs.select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct())
     links = tied.union(similar_pairs(rest, texts, percent))
 
     component = stored(connected_components(links))
