@@ -45,6 +45,8 @@ class ContextTrees:
 def fit_trees(samples: Mapping[str, list[str]], least_count: int = 8) -> ContextTrees:
     """Trees from sample texts per language; contexts seen fewer than ``least_count`` times in all are left out."""
     languages = tuple(sorted(samples))
+    if not languages:
+        return ContextTrees((), (), np.zeros((256, 0), np.float32))
     coded = [np.frombuffer("".join(LEAD + t for t in samples[k]).encode(), np.uint8).astype(np.int64) for k in languages]
     counts = np.stack([np.bincount(b, minlength=256) for b in coded], axis=1).astype(np.float64)
     seen, kinds = counts.sum(0), (counts > 0).sum(0)
