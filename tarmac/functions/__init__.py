@@ -1,27 +0,0 @@
-"""Column -> Column building blocks: strict casts, derived flight attributes, exact ratios."""
-
-from tarmac.functions.derive import (
-    city_name,
-    date_key,
-    day_name,
-    delay_category,
-    dep_hour,
-    is_cancelled,
-    is_diverted,
-    is_on_time,
-    is_weekend,
-    month_name,
-    primary_delay_cause,
-    route,
-    total_delay_minutes,
-    week_of_year,
-)
-from tarmac.functions.parse import parse_date, parse_decimal_number, parse_integer, parse_number
-from tarmac.functions.ratios import exact_ratio, ratio_key
-
-__all__ = [
-    "city_name", "date_key", "day_name", "delay_category", "dep_hour", "is_cancelled",
-    "is_diverted", "is_on_time", "is_weekend", "month_name", "primary_delay_cause", "route",
-    "total_delay_minutes", "week_of_year", "parse_date", "parse_decimal_number",
-    "parse_integer", "parse_number", "exact_ratio", "ratio_key",
-]

@@ -121,8 +121,7 @@ def primary_delay_cause(
 
 
 # Weekday names and weekend days for a feed that numbers weekdays from Monday (1 = Monday).
-MONDAY_FIRST_NAMES: tuple[str, ...] = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
-MONDAY_FIRST_FALLBACK = "Sunday"
+MONDAY_FIRST_NAMES: tuple[str, ...] = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONDAY_FIRST_WEEKEND: tuple[int, ...] = (6, 7)
 
 
@@ -131,10 +130,10 @@ def day_name(dayofweek: Column | str = "dayofweek", week_start: str = "sunday")
 
     With ``week_start="sunday"`` (the curated fact's definition): 1 Sunday ...
     6 Friday, any other value or NULL Saturday.  With ``week_start="monday"``
-    for feeds numbering from Monday: 1 Monday ... 6 Saturday, otherwise Sunday.
+    for feeds numbering from Monday: 1 Monday ... 7 Sunday, otherwise Saturday.
     """
     if week_start == "monday":
-        return _lookup(_col(dayofweek), MONDAY_FIRST_NAMES, MONDAY_FIRST_FALLBACK)
+        return _lookup(_col(dayofweek), MONDAY_FIRST_NAMES, WEEKDAY_FALLBACK)
     return _lookup(_col(dayofweek), WEEKDAY_NAMES, WEEKDAY_FALLBACK)
 
 

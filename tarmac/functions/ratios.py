@@ -25,18 +25,21 @@ def _floor_divide(a: Column, b: Column) -> Column:
     return ((a - a % b) / b).cast("decimal(38,0)")
 
 
+def _millionths(value: Column) -> Column:
+    """A number with up to six decimals as a whole number of millionths."""
+    return (value.cast("decimal(32,6)") * F.lit(10**6)).cast("decimal(38,0)")
+
+
 def exact_ratio(numerator: Column, denominator: Column, decimals: int, scale: int = 1) -> Column:
     """``round(scale * numerator / denominator, decimals)``, exact, halves away from zero.
 
-    ``numerator`` is a count or a sum of doubles (whole minutes in practice);
-    ``denominator`` is a count.  NULL when the denominator is 0 or NULL, or when
-    the numerator is NULL.
+    Both are counts or sums with up to six decimals.  NULL when the denominator
+    is 0, negative or NULL, or when the numerator is NULL.
     """
     s = 10 ** decimals
-    n = numerator.cast("decimal(38,6)")
-    d = denominator.cast("decimal(20,0)")
-    twice = (d * F.lit(2)).cast("decimal(21,0)")
-    magnitude = (F.abs(n) * F.lit(2 * s * scale) + d).cast("decimal(38,6)")
+    n, d = _millionths(numerator), _millionths(denominator)
+    twice = (d * F.lit(2)).cast("decimal(38,0)")
+    magnitude = (F.abs(n) * F.lit(2 * s * scale) + d).cast("decimal(38,0)")
     q = _floor_divide(magnitude, twice).cast("double") / F.lit(float(s))
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 

@@ -31,18 +31,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def dim_date(wfact: DataFrame) -> DataFrame:
-    """Distinct calendar attributes of every observed date (no gap filling)."""
+    """Distinct calendar attributes of every observed date (no gap filling); numbers out of range are NULL."""
     return (
         wfact.where(F.col("date_key").isNotNull())
         .select(
             F.col("date_key").cast("int"),
             F.col("flight_date").alias("full_date"),
-            F.col("year").cast("smallint"),
-            F.col("quarter").cast("smallint"),
-            F.col("month").cast("smallint"),
+            F.col("year").try_cast("smallint"),
+            F.col("quarter").try_cast("smallint"),
+            F.col("month").try_cast("smallint"),
             F.col("month_name"),
-            F.col("dayofmonth").cast("smallint").alias("day_of_month"),
-            F.col("dayofweek").cast("smallint").alias("day_of_week"),
+            F.col("dayofmonth").try_cast("smallint").alias("day_of_month"),
+            F.col("dayofweek").try_cast("smallint").alias("day_of_week"),
             F.col("day_name"),
             F.col("is_weekend"),
             week_of_year("flight_date").cast("smallint").alias("week_of_year"),

@@ -81,11 +81,12 @@ def missing_months(raw: DataFrame) -> DataFrame:
 
     Months are numbered ``year * 12 + month - 1``; the span is generated with
     ``sequence`` from one aggregated row, so its size is the number of months
-    covered, never the number of rows.
+    covered, never the number of rows.  Years outside 1 to 9999 are no calendar
+    years and don't widen the span.
     """
     ym = (
         _raw_year_month(raw)
-        .where(F.col("year").isNotNull() & F.col("month").between(1, 12))
+        .where(F.col("year").between(1, 9999) & F.col("month").between(1, 12))
         .select((F.col("year").cast("bigint") * 12 + F.col("month") - 1).alias("m"))
     )
     present = ym.groupBy("m").agg(F.count(F.lit(1)).alias("_n")).select("m")
@@ -177,6 +178,25 @@ def _unpivot(one_row: DataFrame, columns: Sequence[str], name: str, value: str)
     return one_row.unpivot([], list(columns), name, value)
 
 
+#: Types a text value may fit, the narrowest first.
+FITTING_TYPES = ((1, "int"), (2, "bigint"), (4, "double"), (8, "date"))
+
+
+def _fitting_types(text: Column) -> Column:
+    """Sum of the bits of the types that a trimmed text fits; NULL for NULL.
+
+    Casts run only on text that already has the right shape.
+    """
+    whole = F.when(text.try_cast("int").isNotNull(), 7).when(text.try_cast("bigint").isNotNull(), 6).otherwise(4)
+    return (
+        F.when(text.isNull(), None)
+        .when(text.rlike(r"^[+-]?[0-9]+$"), whole)
+        .when(text.rlike(DECIMAL_NUMBER), 4)
+        .when(text.rlike(ISO_DATE) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(), 8)
+        .otherwise(0)
+    )
+
+
 def infer_raw_schema(tables: dict[str, DataFrame]) -> DataFrame:
     """Infer a type for every raw column of each table from its values.
 
@@ -184,67 +204,32 @@ def infer_raw_schema(tables: dict[str, DataFrame]) -> DataFrame:
     32-bit range, else 'bigint' in 64-bit range, else 'double' when all are
     decimal numbers, else 'date' when all are ``yyyy-MM-dd`` dates, else
     'string'; a column without values is 'string'; timestamp columns are
-    'timestamp'.  Each table's text columns are unpivoted to (column, value)
-    inside the scan and folded by one grouped aggregate with a handful of
-    counters, whose partial aggregation keeps one row per column per task.
+    'timestamp'.  Every value is reduced to the set of types it fits, as bits; one
+    aggregate per table intersects these sets and counts the values.
     """
     out = None
     for table_name, df in tables.items():
-        text = [f for f in df.schema.fields if isinstance(f.dataType, StringType)]
-        other = [f for f in df.schema.fields if not isinstance(f.dataType, StringType)]
-        if text:
-            pairs = F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(f.name.strip().lower()).alias("c"), F.col(f"`{f.name}`").alias("v"))
-                        for f in text
-                    ]
-                )
-            ).alias("p")
-            cells = df.select(pairs).select(F.col("p.c").alias("column_name"), F.trim("p.v").alias("t"))
-            t = F.col("t")
-            present = t.isNotNull()
-            # Casts run only on text that already has the right shape (``when`` is
-            # lazy), so failing casts never run on ordinary text.
-            whole = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
-            is_int = F.coalesce(whole.between(-(2**31), 2**31 - 1), F.lit(False))
-            is_bigint = F.coalesce(whole.between(-(2**63), 2**63 - 1), F.lit(False))
-            is_date = F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd")).isNotNull()
-            stats = cells.groupBy("column_name").agg(
-                F.count(t).alias("non_null"),
-                F.count_if(present & ~is_int).alias("_int"),
-                F.count_if(present & ~is_bigint).alias("_bigint"),
-                F.count_if(present & ~t.rlike(DECIMAL_NUMBER)).alias("_double"),
-                F.count_if(present & ~is_date).alias("_date"),
-            )
-            part = stats.select(
-                F.lit(table_name).alias("table_name"),
-                "column_name",
-                F.when(F.col("non_null") == 0, F.lit("string"))
-                .when(F.col("_int") == 0, F.lit("int"))
-                .when(F.col("_bigint") == 0, F.lit("bigint"))
-                .when(F.col("_double") == 0, F.lit("double"))
-                .when(F.col("_date") == 0, F.lit("date"))
-                .otherwise(F.lit("string"))
-                .alias("inferred_type"),
-                F.col("non_null").cast("bigint"),
-            )
-            out = part if out is None else out.unionByName(part)
-        if other:
-            counts = df.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"_{i}") for i, f in enumerate(other)])
-            rows = [
+        aggregates, rows = [], []
+        for i, field in enumerate(df.schema.fields):
+            column, inferred = F.col(quote_name(field.name)), F.lit(field.dataType.simpleString())
+            aggregates.append(F.count(column).alias(f"n{i}"))
+            if isinstance(field.dataType, StringType):
+                aggregates.append(F.bit_and(_fitting_types(F.trim(column))).alias(f"t{i}"))
+                inferred = F.lit("string")
+                for bit, name in reversed(FITTING_TYPES):
+                    inferred = F.when(F.col(f"t{i}").bitwiseAND(bit) != 0, name).otherwise(inferred)
+            elif isinstance(field.dataType, (TimestampType, TimestampNTZType)):
+                inferred = F.lit("timestamp")
+            rows.append(
                 F.struct(
-                    F.lit(f.name.strip().lower()).alias("column_name"),
-                    F.lit("timestamp" if isinstance(f.dataType, (TimestampType, TimestampNTZType))
-                          else f.dataType.simpleString()).alias("inferred_type"),
-                    F.col(f"_{i}").cast("bigint").alias("non_null"),
+                    F.lit(table_name).alias("table_name"),
+                    F.lit(field.name.strip().lower()).alias("column_name"),
+                    inferred.alias("inferred_type"),
+                    F.col(f"n{i}").alias("non_null"),
                 )
-                for i, f in enumerate(other)
-            ]
-            part = counts.select(F.explode(F.array(*rows)).alias("r")).select(
-                F.lit(table_name).alias("table_name"), "r.column_name", "r.inferred_type", "r.non_null"
             )
-            out = part if out is None else out.unionByName(part)
+        part = df.agg(*aggregates).select(F.inline(F.array(*rows)))
+        out = part if out is None else out.unionByName(part)
     return out
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.derive import day_name
 from tarmac.functions.ratios import exact_ratio, ratio_key
 from tarmac.operators.dimensions import with_carrier_name
 from tarmac.operators.kpis import cancellations, flights, mean, on_time_flights, pct
@@ -46,7 +47,12 @@ def monthly_on_time_yoy(wfact: DataFrame) -> DataFrame:
     """
     m = (
         _punctuality(wfact.where(F.col("year").isNotNull() & F.col("month").isNotNull()), "year", "month")
-        .select("year", "month", F.col("_on_time").alias("a"), F.col("total_flights").alias("b"))
+        .select(
+            "year",
+            "month",
+            F.col("_on_time").cast("decimal(19,0)").alias("a"),
+            F.col("total_flights").cast("decimal(19,0)").alias("b"),
+        )
     )
     prev = m.select(
         (F.col("year") + 1).alias("year"), "month", F.col("a").alias("c"), F.col("b").alias("d")
@@ -80,9 +86,13 @@ def carrier_ranking(wfact: DataFrame, dim_carrier: DataFrame) -> DataFrame:
     )
 
 
-def weekday_pattern(wfact: DataFrame) -> DataFrame:
-    """Flights, average arrival delay and on-time % per (dayofweek, day_name)."""
-    return _punctuality(wfact, "dayofweek", "day_name").select(
+def weekday_pattern(wfact: DataFrame, week_start: str = "sunday") -> DataFrame:
+    """Flights, average arrival delay and on-time % per (dayofweek, day_name).
+
+    ``week_start`` is the day that dayofweek 1 stands for; it changes the names alone.
+    """
+    named = wfact.withColumn("day_name", day_name("dayofweek", week_start))
+    return _punctuality(named, "dayofweek", "day_name").select(
         "dayofweek",
         "day_name",
         "total_flights",

@@ -11,7 +11,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tarmac.operators import cleanse
 from tarmac.sources import curated as lake
@@ -60,23 +61,30 @@ _DERIVED = (
 )
 
 
+def observed(observation: Observation) -> dict[str, int]:
+    """Metrics of one stage; none when Spark left the stage out because it has no rows."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
+
+
 def run_curation(layouts: Sequence[DataFrame], output_path: str) -> CurationReport:
     """Curate the raw layouts into ``output_path`` (replacing it) and report the audit counts."""
     raw = raw_source.union_by_name(layouts)
     fact, obs = cleanse.curate_observed(raw)
     lake.write_curated(fact, output_path)
-    m_raw, m_fill = obs["raw"].get, obs["fill"].get
-    m_enriched, m_dedup = obs["enriched"].get, obs["dedup"].get
+    m_raw, m_fill, m_enriched, m_dedup = (observed(obs[k]) for k in ("raw", "fill", "enriched", "dedup"))
     report = CurationReport(
-        raw_rows=int(m_raw["raw_rows"]),
+        raw_rows=int(m_raw.get("raw_rows", 0)),
         raw_columns=len(distinct_raw_columns(layouts)),
         selected_columns=len(RAW_COLUMNS),
         enriched_columns=len(RAW_COLUMNS) + 1 + len(_DERIVED),
         final_columns=len(CURATED_COLUMNS),
-        carrier_delay_null_before=int(m_fill["null_before"]),
-        carrier_delay_null_after=int(m_enriched["null_after"]),
-        rows_before_dedup=int(m_enriched["rows_before"]),
-        rows_after_dedup=int(m_dedup["rows_after"]),
+        carrier_delay_null_before=int(m_fill.get("null_before", 0)),
+        carrier_delay_null_after=int(m_enriched.get("null_after", 0)),
+        rows_before_dedup=int(m_enriched.get("rows_before", 0)),
+        rows_after_dedup=int(m_dedup.get("rows_after", 0)),
     )
     log.info("curation of %s finished: %s", output_path, report.as_dict())
     return report
@@ -87,19 +95,19 @@ def run_curation_job(spark: SparkSession, data_dir: str, output_path: str) -> Cu
     return run_curation(raw_source.read_raw_tables(spark, data_dir), output_path)
 
 
-# Curated lakes written in this process: (application id, data folder) -> location.
-_LAKES: dict[tuple[str, str], str] = {}
+# Curated lakes written in this process: (application id, data folder, state of its files) -> location.
+_LAKES: dict[tuple, str] = {}
 
 
 def curated_lake(spark: SparkSession, data_dir: str) -> str:
-    """Location of the curated fact for ``data_dir``, curating it once per session.
+    """Location of the curated fact for ``data_dir``, curating it once per session and delivery.
 
     Analytic queries read the stored curated Parquet, as a lake query engine
     would, so they get column pruning and year/month partition pruning instead
     of re-running the ETL.  The location is a fresh folder in the shared
     checkpoint area.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), raw_source.input_state(spark, data_dir))
     path = _LAKES.get(key)
     if path is None:
         path = new_location(spark, "curated")

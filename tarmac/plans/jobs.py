@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cleanse, dimensions, explore, kpis, quality, reports
+from tarmac.functions import derive
+from tarmac.operators import carryover, cleanse, dimensions, explore, kpis, quality, reports
 from tarmac.plans import etl, incremental, warehouse
 from tarmac.schema import CURATED_COLUMNS, DEFAULT_YEAR, RAW_COLUMNS
 from tarmac.sources import catalog
@@ -61,10 +62,19 @@ def primary_delay_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday name, weekend flag, month name and date key of each raw flight."""
+def calendar_labels(spark: SparkSession, data_dir: str, week_start: str = "sunday") -> DataFrame:
+    """Weekday name, weekend flag, month name and date key of each raw flight.
+
+    ``week_start`` is the day that dayofweek 1 stands for, "sunday" or "monday".
+    """
     return _enriched(spark, data_dir).select(
-        "dayofweek", "month", "flight_date", "day_name", "is_weekend", "month_name", "date_key"
+        "dayofweek",
+        "month",
+        "flight_date",
+        derive.day_name("dayofweek", week_start).alias("day_name"),
+        derive.is_weekend("dayofweek", week_start).alias("is_weekend"),
+        "month_name",
+        "date_key",
     )
 
 
@@ -303,8 +313,8 @@ def carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.carrier_ranking(etl.warehouse_fact(spark, data_dir), _carrier_names(spark, data_dir))
 
 
-def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.weekday_pattern(etl.warehouse_fact(spark, data_dir))
+def weekday_pattern(spark: SparkSession, data_dir: str, week_start: str = "sunday") -> DataFrame:
+    return reports.weekday_pattern(etl.warehouse_fact(spark, data_dir), week_start)
 
 
 def cause_minutes_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +374,13 @@ def _warehouse_location(spark: SparkSession) -> str:
 
 
 # Which data folder the warehouse namespace was last built from, per session.
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple[str, str], tuple] = {}
+
+
+def _source_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Names a data folder and what it holds now."""
+    tables = (*raw_source.RAW_TABLES, raw_source.CARRIER_TABLE)
+    return data_dir.rstrip("/"), raw_source.input_state(spark, data_dir, tables)
 
 
 def _ensure_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +391,7 @@ def _ensure_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         raw_source.read_carrier_names(spark, data_dir),
         location=_warehouse_location(spark),
     )
-    _BUILT[key] = data_dir.rstrip("/")
+    _BUILT[key] = _source_state(spark, data_dir)
     return counts
 
 
@@ -386,7 +402,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _warehouse_of(spark: SparkSession, data_dir: str) -> None:
     key = (spark.sparkContext.applicationId, catalog.DEFAULT_DATABASE)
-    if _BUILT.get(key) != data_dir.rstrip("/") or not catalog.table_exists(
+    if _BUILT.get(key) != _source_state(spark, data_dir) or not catalog.table_exists(
         spark, catalog.DEFAULT_DATABASE, catalog.FACT_TABLE
     ):
         _ensure_warehouse(spark, data_dir)
@@ -396,7 +412,7 @@ def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the curated rows into analytics.fact_flights and count the stored rows per year."""
     key = (spark.sparkContext.applicationId, catalog.DEFAULT_DATABASE)
     fact = warehouse.load_fact(spark, etl.curated_fact(spark, data_dir), location=_warehouse_location(spark))
-    if _BUILT.get(key) != data_dir.rstrip("/"):
+    if _BUILT.get(key) != _source_state(spark, data_dir):
         # The dimensions and KPI tables now describe another fact.
         _BUILT.pop(key, None)
     return warehouse.verify_load(fact)
@@ -441,3 +457,9 @@ def diversion_rate_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_hour_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.origin_hour_departure_delay(etl.warehouse_fact(spark, data_dir))
+
+
+def delay_carryover_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a flight leaves late after its aircraft arrived late on the flight before, per carrier."""
+    raw = raw_source.read_raw_by_name(spark, data_dir, tables=("flight_records",), extra=("tail_number",))
+    return carryover.delay_carryover(cleanse.cast_types(cleanse.select_flight_columns(raw, keep=("tail_number",))))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import CURATED_FIELDS, DIM_AIRPORT_DDL, DIM_CARRIER_DDL, DIM_DATE_DDL, ddl_of
+from tarmac.workspace import new_location
 
 DEFAULT_DATABASE = "analytics"
 FACT_TABLE = "fact_flights"
@@ -91,15 +92,19 @@ def create_star_schema(
 
 
 def overwrite_by_name(df: DataFrame, spark: SparkSession, database: str, table: str) -> None:
-    """Replace a table's rows with ``df``, matching columns by name, never by position."""
+    """Replace a table's rows with ``df``, matching columns by name, never by position.
+
+    The rows go to a new folder to which the table then points, so a DataFrame that was
+    opened on the earlier rows can still be read.
+    """
     target = spark.table(qualified(database, table)).columns
     have = {c.lower(): c for c in df.columns}
     missing = [c for c in target if c.lower() not in have]
     if missing:
         raise ValueError(f"{table}: input lacks columns {missing}")
-    df.select(*[F.col(have[c.lower()]).alias(c) for c in target]).write.insertInto(
-        qualified(database, table), overwrite=True
-    )
+    rows = df.select(*[F.col(have[c.lower()]).alias(c) for c in target])
+    spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION '{new_location(spark, table)}'")
+    rows.write.insertInto(qualified(database, table), overwrite=True)
 
 
 def append_rows(df: DataFrame, spark: SparkSession, database: str, table: str) -> None:
@@ -120,8 +125,8 @@ def append_rows(df: DataFrame, spark: SparkSession, database: str, table: str) -
 
 
 def materialize(df: DataFrame, spark: SparkSession, database: str, table: str) -> None:
-    """Store an aggregate under a name, replacing any earlier contents."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified(database, table))
+    """Store an aggregate under a name, replacing any earlier contents, in a new folder."""
+    df.write.mode("overwrite").format("parquet").option("path", new_location(spark, table)).saveAsTable(qualified(database, table))
 
 
 def list_objects(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:

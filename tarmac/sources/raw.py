@@ -89,25 +89,21 @@ def union_by_name(
     return out
 
 
-def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A Parquet file is split by row groups, so a small feed written as one
-    big row group would be curated by a single task.  Such inputs are
-    redistributed round-robin; inputs with enough splits (every large feed)
-    are returned unchanged, so this never adds a shuffle at scale.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_raw_tables(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = RAW_TABLES
 ) -> list[DataFrame]:
     """The raw layouts stored as Parquet datasets ``<data_dir>/<table>.parquet``."""
-    return [spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{t}.parquet"), spark) for t in tables]
+    return [spark.read.parquet(f"{data_dir.rstrip('/')}/{t}.parquet") for t in tables]
+
+
+def input_state(spark: SparkSession, data_dir: str, tables: Sequence[str] = RAW_TABLES) -> tuple:
+    """File count, bytes and latest change of the stored tables; it differs once new data has arrived.
+
+    Only the file listing is read, never a file's content.
+    """
+    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime").cast("string")).first())
 
 
 def read_raw_by_name(

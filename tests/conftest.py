@@ -18,7 +18,7 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def sf001(data_root) -> str:
+def small(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 

@@ -170,4 +170,4 @@ def test_fill_then_dedup_merges_null_and_zero(spark):
 def test_monday_first_week_labels(spark):
     df = spark.createDataFrame([(1,), (6,), (7,), (None,)], "dow int")
     out = df.select(derive.day_name("dow", "monday"), derive.is_weekend("dow", "monday")).collect()
-    assert [tuple(r) for r in out] == [("Monday", False), ("Saturday", True), ("Sunday", True), ("Sunday", False)]
+    assert [tuple(r) for r in out] == [("Monday", False), ("Saturday", True), ("Sunday", True), ("Saturday", False)]

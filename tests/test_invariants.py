@@ -39,8 +39,8 @@ def test_primary_cause_names_a_largest_cause(spark, odd):
     assert labelled.count() > 0
 
 
-def test_sketch_estimates_within_five_percent(spark, sf001):
-    fact = etl.curated_fact(spark, sf001)
+def test_sketch_estimates_within_five_percent(spark, small):
+    fact = etl.curated_fact(spark, small)
     est = {r.year: r for r in quality.approx_distinct_by_year(fact).collect()}
     exact = fact.groupBy("year").agg(
         F.count_distinct("carrier_code").alias("carriers"),
@@ -64,17 +64,17 @@ def test_incremental_reload_equals_full_rebuild(spark, odd):
         assert got.exceptAll(fact).count() == 0 and fact.exceptAll(got).count() == 0
 
 
-def test_warehouse_build_twice_keeps_the_same_tables(spark, sf001):
-    first = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, sf001).collect()}
-    second = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, sf001).collect()}
+def test_warehouse_build_twice_keeps_the_same_tables(spark, small):
+    first = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, small).collect()}
+    second = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, small).collect()}
     assert first == second and len(first) == 8
-    listed = jobs.list_warehouse_objects(spark, sf001).collect()
+    listed = jobs.list_warehouse_objects(spark, small).collect()
     assert sorted(r.table_name for r in listed) == sorted(first)
     assert all(r.table_schema == "analytics" for r in listed)
 
 
-def test_yearly_seasonal_kinds_each_cover_the_fact(spark, sf001):
-    total = etl.warehouse_fact(spark, sf001).count()
-    rows = jobs.yearly_seasonal_trend(spark, sf001).collect()
+def test_yearly_seasonal_kinds_each_cover_the_fact(spark, small):
+    total = etl.warehouse_fact(spark, small).count()
+    rows = jobs.yearly_seasonal_trend(spark, small).collect()
     for kind in ("year", "month"):
         assert sum(r.total_flights for r in rows if r.grouping == kind) == total

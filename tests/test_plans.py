@@ -13,24 +13,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_year_query_prunes_partitions_and_columns(spark, sf001):
-    plan = _plan(jobs.carrier_on_time_year(spark, sf001))
+def test_year_query_prunes_partitions_and_columns(spark, small):
+    plan = _plan(jobs.carrier_on_time_year(spark, small))
     assert "PartitionFilters: [isnotnull(year" in plan
     assert "ReadSchema: struct<carrier_code:string,is_on_time:boolean>" in plan
 
 
-def _daily(spark, sf001):
-    names = raw_source.read_carrier_names(spark, sf001)
-    return kpis.mv_daily_carrier_performance(etl.warehouse_fact(spark, sf001), names)
+def _daily(spark, small):
+    names = raw_source.read_carrier_names(spark, small)
+    return kpis.mv_daily_carrier_performance(etl.warehouse_fact(spark, small), names)
 
 
-def test_aggregates_combine_before_the_shuffle(spark, sf001):
-    plan = _plan(_daily(spark, sf001))
+def test_aggregates_combine_before_the_shuffle(spark, small):
+    plan = _plan(_daily(spark, small))
     assert "partial_count" in plan and "partial_sum" in plan
 
 
-def test_carrier_names_are_broadcast(spark, sf001):
-    df = _daily(spark, sf001)
+def test_carrier_names_are_broadcast(spark, small):
+    df = _daily(spark, small)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
@@ -41,28 +41,28 @@ def test_carrier_names_are_broadcast(spark, sf001):
     ["curate_flights", "kpi_summary", "weekday_hour_heatmap", "route_volume_vs_delay", "infer_raw_schema",
      "mv_route_performance", "carrier_ranking", "dim_airport", "missing_months"],
 )
-def test_no_python_evaluation(spark, sf001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf001))
+def test_no_python_evaluation(spark, small, name):
+    plan = _plan(getattr(jobs, name)(spark, small))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in plan
 
 
-def test_curation_is_one_dedup_shuffle(spark, sf001):
-    raw = raw_source.read_raw_by_name(spark, sf001)
+def test_curation_is_one_dedup_shuffle(spark, small):
+    raw = raw_source.read_raw_by_name(spark, small)
     plan = _plan(cleanse.curate(raw))
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_curated_lake_is_written_once_per_session(spark, sf001):
-    assert etl.curated_lake(spark, sf001) == etl.curated_lake(spark, sf001)
+def test_curated_lake_is_written_once_per_session(spark, small):
+    assert etl.curated_lake(spark, small) == etl.curated_lake(spark, small)
 
 
-def test_warehouse_aggregates_read_the_fact_in_splits(spark, sf001):
+def test_warehouse_aggregates_read_the_fact_in_splits(spark, small):
     from tarmac.sources import catalog
 
-    jobs.list_warehouse_objects(spark, sf001)
+    jobs.list_warehouse_objects(spark, small)
     fact = spark.table(catalog.qualified(catalog.DEFAULT_DATABASE, catalog.FACT_TABLE))
-    names = raw_source.read_carrier_names(spark, sf001)
+    names = raw_source.read_carrier_names(spark, small)
     before = spark.conf.get("spark.sql.sources.bucketing.enabled")
     bucketed = _plan(kpis.mv_daily_carrier_performance(fact, names))
     assert "Bucketed: true" in bucketed

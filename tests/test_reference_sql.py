@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.operators import cleanse_sql, dimensions_sql, explore_sql, kpis_sql, quality_sql, reports_sql
+from tarmac.operators import carryover_sql, cleanse_sql, dimensions_sql, explore_sql, kpis_sql, quality_sql, reports_sql
 from tarmac.plans import jobs, warehouse_sql
 
 from .compare import diff, duckdb_over
 
-SQL_MODULES = (cleanse_sql, quality_sql, explore_sql, dimensions_sql, kpis_sql, reports_sql, warehouse_sql)
+SQL_MODULES = (carryover_sql, cleanse_sql, quality_sql, explore_sql, dimensions_sql, kpis_sql, reports_sql, warehouse_sql)
 
 ORDERED = {
     "rows_by_year", "carriers_by_year", "rows_by_month", "missing_months", "carrier_on_time_year",
@@ -47,9 +47,9 @@ def _con(path: str):
 
 
 @pytest.mark.parametrize("name, sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sf001(spark, sf001, name, sql):
-    df = getattr(jobs, name)(spark, sf001)
-    assert diff(df, _con(sf001), sql, ordered=name in ORDERED) is None
+def test_matches_reference_small(spark, small, name, sql):
+    df = getattr(jobs, name)(spark, small)
+    assert diff(df, _con(small), sql, ordered=name in ORDERED) is None
 
 
 @pytest.mark.parametrize("name, sql", CASES, ids=[c[0] for c in CASES])

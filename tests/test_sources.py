@@ -78,8 +78,8 @@ def test_missing_column_in_every_layout_fails(spark):
         raw_source.union_by_name([df])
 
 
-def test_layouts_union_by_name(spark, sf001):
-    layouts = raw_source.read_raw_tables(spark, sf001)
+def test_layouts_union_by_name(spark, small):
+    layouts = raw_source.read_raw_tables(spark, small)
     both = raw_source.union_by_name(layouts)
     assert both.columns == list(RAW_COLUMNS)
     assert both.count() == sum(df.count() for df in layouts)
@@ -87,8 +87,8 @@ def test_layouts_union_by_name(spark, sf001):
     assert archive.where(F.col("depdel15").isNotNull()).count() == 0
 
 
-def test_curated_round_trip_and_partition_pruning(spark, sf001, scratch_dir):
-    raw = raw_source.read_raw_by_name(spark, sf001)
+def test_curated_round_trip_and_partition_pruning(spark, small, scratch_dir):
+    raw = raw_source.read_raw_by_name(spark, small)
     fact = cleanse.curate(raw)
     path = f"{scratch_dir}/curated"
     lake.write_curated(fact, path)
