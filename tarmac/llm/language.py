@@ -48,10 +48,10 @@ def fit_trees(samples: Mapping[str, list[str]], least_count: int = 8) -> Context
     if not languages:
         return ContextTrees((), (), np.zeros((256, 0), np.float32))
     coded = [np.frombuffer("".join(LEAD + t for t in samples[k]).encode(), np.uint8).astype(np.int64) for k in languages]
-    counts = np.stack([np.bincount(b, minlength=256) for b in coded], axis=1).astype(np.float64)
+    counts = np.stack([np.bincount(b, minlength=256) for b in coded], axis=1).astype(np.float32)
     seen, kinds = counts.sum(0), (counts > 0).sum(0)
     share = (counts + kinds / 256) / np.maximum(seen + kinds, 1)
-    shares, contexts, above = [share[None]], [], np.zeros(1, np.int64)
+    shares, contexts, above = [share[None].astype(np.float32)], [], np.zeros(1, np.int64)
     for length in range(1, ORDER + 1):
         codes = []
         for b in coded:
@@ -61,29 +61,32 @@ def fit_trees(samples: Mapping[str, list[str]], least_count: int = 8) -> Context
             codes.append(code)
         known, times = np.unique(np.concatenate(codes), return_counts=True)
         known = known[times >= least_count]
-        counts = np.zeros((len(known) * 256, len(languages)))
+        counts = np.zeros((len(known) * 256, len(languages)), np.float32)
         for i, (code, b) in enumerate(zip(codes, coded)):
             at = np.searchsorted(known, code)
             hit = at < len(known)
             hit[hit] = known[at[hit]] == code[hit]
             counts[:, i] = np.bincount(at[hit] * 256 + b[length:][hit], minlength=len(known) * 256)
         counts = counts.reshape(len(known), 256, len(languages))
-        seen, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
+        seen, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True, dtype=np.float32)
         shorter = shares[-1][above[known % 256 ** (length - 1)]]
         # Escape with the number of distinct successors as its count; unseen contexts always escape.
-        shares.append(np.where(seen > 0, (counts + kinds * shorter) / np.maximum(seen + kinds, 1), shorter))
+        counts += np.where(seen > 0, kinds, 1) * shorter
+        counts /= np.maximum(seen + kinds, 1)
+        shares.append(counts)
         contexts.append(known)
+        if length == ORDER:
+            break
         # Where a context of this length is unknown, its own shorter context stands in for it.
         filled = np.full(256**length, -1, np.int64)
         filled[known] = np.arange(len(known))
-        if length < ORDER:
-            rest = np.flatnonzero(filled < 0)
-            needed = above[rest % 256 ** (length - 1)]
-            filled[rest] = len(known) + needed
-            shares[-1] = np.concatenate([shares[-1], shares[-2]])
+        rest = np.flatnonzero(filled < 0)
+        filled[rest] = len(known) + above[rest % 256 ** (length - 1)]
+        shares[-1] = np.concatenate([shares[-1], shares[-2]])
         above = filled
     kept = [s[:n] for s, n in zip(shares, [1, *map(len, contexts)])]
-    bits = -np.log2(np.concatenate(kept)).astype(np.float32)
+    bits = np.concatenate(kept)
+    np.negative(np.log2(bits, out=bits), out=bits)
     return ContextTrees(languages, tuple(contexts), bits.reshape(-1, len(languages)))
 
 
