@@ -174,6 +174,26 @@ def unparseable_values(raw: DataFrame) -> DataFrame:
     return _unpivot(agg, [c for c, _ in checks], "column_name", "bad_values")
 
 
+#: Raw columns without which a flight can't be used.
+REQUIRED_COLUMNS = ("dest", "flightdate", "origin", "reporting_airline")
+
+
+def with_faults(raw: DataFrame) -> DataFrame:
+    """Add ``unreadable`` and ``missing``: each row's faulty columns in alphabetical order, NULL when there are none.
+
+    Unreadable is a value present as text whose cast is NULL; missing is a required column that is NULL.
+    """
+    have = set(raw.columns)
+    casts = [(c, _cast_sql(c)) for c in sorted(RAW_COLUMNS) if c in have]
+    unreadable = [f"IF({quote_name(c)} IS NOT NULL AND ({e}) IS NULL, '{c}', NULL)" for c, e in casts if e is not None]
+    missing = [f"IF({quote_name(c) if c in have else 'NULL'} IS NULL, '{c}', NULL)" for c in REQUIRED_COLUMNS]
+    return raw.selectExpr(
+        "*",
+        f"nullif(concat_ws(',', {', '.join(unreadable)}), '') AS unreadable",
+        f"nullif(concat_ws(',', {', '.join(missing)}), '') AS missing",
+    )
+
+
 def _unpivot(one_row: DataFrame, columns: Sequence[str], name: str, value: str) -> DataFrame:
     return one_row.unpivot([], list(columns), name, value)
 

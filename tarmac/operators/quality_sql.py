@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tarmac.operators.cleanse_sql import (
+    MISSING_BY_TABLE,
     DATE_PATTERN,
     DECIMAL_PATTERN,
     ENRICHED_SELECT,
@@ -74,6 +75,41 @@ UNPARSEABLE_VALUES = " UNION ALL ".join(
     for c, e in _CHECKED
 )
 
+
+def _faults(table: str) -> str:
+    read = [(c, e) for c, e in sorted(_CHECKED) if c not in MISSING_BY_TABLE[table]]
+    unreadable = ", ".join(f"CASE WHEN {c} IS NOT NULL AND ({e}) IS NULL THEN '{c}' END" for c, e in read)
+    needed = ("dest", "flightdate", "origin", "reporting_airline")
+    missing = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in needed)
+    return (
+        f"SELECT '{table}' AS table_name, source_file, delivered_at, nullif(concat_ws(',', {unreadable}), '') AS unreadable, "
+        f"nullif(concat_ws(',', {missing}), '') AS missing FROM {table}"
+    )
+
+
+QUARANTINE_RAW_ROWS = (
+    f"SELECT * FROM ({_faults('flight_records')} UNION ALL {_faults('flight_archive')}) "
+    "WHERE unreadable IS NOT NULL OR missing IS NOT NULL"
+)
+
+_FLIGHT = "year, month, dayofmonth, reporting_airline, flight_number_reporting_airline, origin, dest"
+_LINE = ("delivered_at", "tail_number", "depdelay", "arrdelay", "cancelled", "cancellationcode", "diverted")
+
+MERGE_FLIGHT_REVISIONS = f"""
+WITH lines AS (SELECT DISTINCT * FROM flight_records),
+numbered AS (
+    SELECT *, CASE WHEN {" OR ".join(f"{c} IS NULL" for c in _FLIGHT.split(", "))} THEN row_number() OVER () END AS own
+    FROM lines
+),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY {_FLIGHT}, own) AS versions, row_number() OVER (
+        PARTITION BY {_FLIGHT}, own ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in _LINE)}) AS turn
+    FROM numbered
+)
+SELECT {", ".join(f"{c} AS {c}" for c in _FLIGHT.split(", "))}, versions, {", ".join(f"{c} AS {c}" for c in _LINE)}
+FROM ranked WHERE turn = 1
+"""
+
 DELIVERY_BY_MONTH = (
     f"SELECT {as_integer('year', 'int')} AS year, {as_integer('month', 'int')} AS month, "
     "CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT source_file) AS BIGINT) AS file_count, "

@@ -9,10 +9,11 @@ jobs over the raw feed read the raw tables directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.functions import derive
 from tarmac.operators import carryover, cleanse, dimensions, explore, kpis, quality, reports
-from tarmac.plans import etl, incremental, warehouse
+from tarmac.plans import etl, incremental, quarantine, revisions, warehouse
 from tarmac.schema import CURATED_COLUMNS, DEFAULT_YEAR, RAW_COLUMNS
 from tarmac.sources import catalog
 from tarmac.sources import curated as lake
@@ -444,6 +445,21 @@ def incremental_month_reload(spark: SparkSession, data_dir: str, cutoff: str = D
     return lake.read_curated(spark, path)
 
 
+def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store accepted and quarantined raw rows apart; returns the quarantined ones with their faults."""
+    validated = quarantine.store_validated(spark, _raw_tables(spark, data_dir), new_location(spark, "validated"))
+    return quarantine.quarantined_rows(validated)
+
+
+def merge_flight_revisions(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Current line of each flight: store lines delivered up to ``cutoff``, then merge the later ones."""
+    lines = _raw_tables(spark, data_dir)["flight_records"]
+    later = F.coalesce(F.col("delivered_at") > F.to_timestamp(F.lit(cutoff)), F.lit(False))
+    location = new_location(spark, "revisions")
+    revisions.merge_delivery(spark, lines.where(~later), location)
+    return revisions.merge_delivery(spark, lines.where(later), location)
+
+
 # ---------------------------------------------------------------- further dashboard datasets
 
 
