@@ -1,6 +1,6 @@
 """Command line: run the ETL, the warehouse build or any query as a Spark job.
 
-    python -m tarmac curate DATA_DIR OUTPUT
+    python -m tarmac curate DATA_DIR OUTPUT [--csv]
     python -m tarmac warehouse DATA_DIR CURATED [--database analytics] [--location PATH]
     python -m tarmac query NAME DATA_DIR [--output PATH] [--show N]
 
@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     c = sub.add_parser("curate", help="raw layouts -> curated Parquet partitioned by year and month")
     c.add_argument("data_dir")
     c.add_argument("output")
+    c.add_argument("--csv", action="store_true", help="DATA_DIR holds raw CSV files with header lines")
     w = sub.add_parser("warehouse", help="star schema, dimensions and KPI tables from curated Parquet")
     w.add_argument("data_dir")
     w.add_argument("curated")
@@ -49,7 +50,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"tarmac-{args.command}").getOrCreate()
     if args.command == "curate":
-        report = etl.run_curation_job(spark, args.data_dir, args.output)
+        curate = etl.curate_csv_files if args.csv else etl.run_curation_job
+        report = curate(spark, args.data_dir, args.output)
         print(json.dumps(report.as_dict()))
     elif args.command == "warehouse":
         curated = spark.read.parquet(args.curated)

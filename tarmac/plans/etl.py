@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from tarmac.operators import cleanse
 from tarmac.sources import curated as lake
 from tarmac.sources import raw as raw_source
+from tarmac.sources.csv_feed import read_csv_feed
 from tarmac.schema import CURATED_COLUMNS, RAW_COLUMNS
 from tarmac.workspace import new_location
 
@@ -95,6 +96,11 @@ def run_curation_job(spark: SparkSession, data_dir: str, output_path: str) -> Cu
     return run_curation(raw_source.read_raw_tables(spark, data_dir), output_path)
 
 
+def curate_csv_files(spark: SparkSession, input_path: str, output_path: str) -> CurationReport:
+    """The ETL from folders of raw CSV files, whatever their column orders, to an output location."""
+    return run_curation([read_csv_feed(spark, input_path)], output_path)
+
+
 # Curated lakes written in this process: (application id, data folder, state of its files) -> location.
 _LAKES: dict[tuple, str] = {}
 
