@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.schema import RAW_COLUMNS
+from tarmac.schema import RAW_COLUMNS, quote_name
 from tarmac.sources.raw import MissingColumnsError
 from tarmac.workspace import shared_dir
 
@@ -35,7 +35,7 @@ def read_csv_feed(
         .options(header=False, multiLine=True, quote='"', escape='"', nullValue=ABSENT, emptyValue="")
         .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxCharsPerColumn=-1)
         .csv(path)
-        .select(F.col("_metadata.file_path").alias("file"), F.array(*cells).alias("cells"))
+        .select(F.col("_metadata.file_path").alias("file"), F.expr(f"array({', '.join(cells)})").alias("cells"))
     )
     wanted = F.array(*map(F.lit, columns))
     names = F.transform("cells", lambda c: F.lower(F.trim(c)))
@@ -49,5 +49,6 @@ def read_csv_feed(
     if missing:
         raise MissingColumnsError(f"raw columns missing from every file: {missing}")
     rows = lines.where(~is_header).join(headers, "file")
-    place = [F.get("places", F.lit(i)) for i in range(len(columns))]
-    return rows.select(*(F.when(p >= 0, F.get("cells", p)).alias(c) for p, c in zip(place, columns)))
+    return rows.selectExpr(
+        *(f"IF(places[{i}] >= 0, get(cells, places[{i}]), NULL) AS {quote_name(c)}" for i, c in enumerate(columns))
+    )
