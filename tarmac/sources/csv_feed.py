@@ -1,54 +1,66 @@
 """Raw CSV files whose columns stand in different orders, read as one feed.
 
-Every file is matched by its own header line.  The headers are found in one pass over the files, so
-no file is opened on its own by the driver, however many there are.
+Every file is matched by its own header line.  One pass over the text finds the headers; files that
+share a header are then read together by Spark's CSV reader, which parses only the columns needed.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import RAW_COLUMNS, quote_name
-from tarmac.sources.raw import MissingColumnsError
-from tarmac.workspace import shared_dir
+from tarmac.sources.raw import MissingColumnsError, normalize_name
 
 #: Stands for an absent value while parsing, so that quoted empty text stays text.
 ABSENT = "\u0001"
+FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
-def read_csv_feed(
-    spark: SparkSession, path: str, columns: Sequence[str] = RAW_COLUMNS, widest: int = 256
-) -> DataFrame:
-    """All rows of the CSV files below ``path`` as text columns, each file's values matched by its header.
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Header line -> files that start with it, for all CSV files below ``path``.
 
-    Header names count trimmed and in lower case.  A column that a file lacks is NULL in its rows; one
-    that every file lacks is an error.  Quotes inside values are doubled; values may hold line breaks.
-    A line is a header when two or more of its cells are names out of ``columns``.  Files have at most
-    ``widest`` columns.
+    Like Spark's own file listing, the result grows with the number of files, not with their rows.
     """
-    cells = [f"c{i}" for i in range(widest)]
-    lines = (
-        spark.read.schema(", ".join(f"{c} string" for c in cells))
-        .options(header=False, multiLine=True, quote='"', escape='"', nullValue=ABSENT, emptyValue="")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxCharsPerColumn=-1)
-        .csv(path)
-        .select(F.col("_metadata.file_path").alias("file"), F.expr(f"array({', '.join(cells)})").alias("cells"))
+    lines = spark.read.options(**FILES).text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "value",
+        F.monotonically_increasing_id().alias("nth"),
     )
-    wanted = F.array(*map(F.lit, columns))
-    names = F.transform("cells", lambda c: F.lower(F.trim(c)))
-    is_header = F.size(F.array_intersect(names, wanted)) >= 2
-    shared_dir(spark)
-    places = F.transform(wanted, lambda c: F.array_position(names, c).cast("int") - 1)
-    headers = lines.where(is_header).groupBy("file").agg(F.first(places).alias("places")).checkpoint()
-    found = headers.select(F.posexplode("places").alias("at", "place")).where("place >= 0").select("at").distinct()
-    present = {r["at"] for r in found.collect()}
-    missing = [c for i, c in enumerate(columns) if i not in present]
+    first = lines.where("block = 0 AND trim(value) <> ''").groupBy("file").agg(F.min_by("value", "nth").alias("header"))
+    found = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
+    return {row.header: [unquote(f) for f in row.files] for row in found.collect()}
+
+
+def read_csv_feed(spark: SparkSession, path: str, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """All rows of the CSV files below ``path`` as text columns, each file's values matched by its header.
+
+    Header names count trimmed and in lower case; of equal names in one file the first counts.  A column
+    that a file lacks is NULL in its rows; one that every file lacks is an error.  Quotes inside values
+    are doubled; values may hold line breaks.
+    """
+    layouts, present = [], set()
+    for header, files in files_by_header(spark, path).items():
+        names = [normalize_name(name) for name in next(csv.reader([header]))]
+        present.update(names)
+        rows = (
+            spark.read.schema(", ".join(f"c{i} string" for i in range(len(names))))
+            .options(header=True, multiLine=True, quote='"', escape='"', nullValue=ABSENT, emptyValue="", maxCharsPerColumn=-1)
+            .options(**FILES)
+            .csv(files)
+        )
+        layouts.append(
+            rows.selectExpr(
+                *(f"{f'c{names.index(c)}' if c in names else 'CAST(NULL AS STRING)'} AS {quote_name(c)}" for c in columns)
+            )
+        )
+    missing = [c for c in columns if c not in present]
     if missing:
         raise MissingColumnsError(f"raw columns missing from every file: {missing}")
-    rows = lines.where(~is_header).join(headers, "file")
-    return rows.selectExpr(
-        *(f"IF(places[{i}] >= 0, get(cells, places[{i}]), NULL) AS {quote_name(c)}" for i, c in enumerate(columns))
-    )
+    return reduce(DataFrame.union, layouts)
