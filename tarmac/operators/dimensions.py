@@ -10,7 +10,7 @@ after checking the dimension's size (``broadcast_if_small``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.derive import city_name, week_of_year
@@ -83,11 +83,6 @@ def _airports(fact: DataFrame, code: str, city: str, state: str) -> DataFrame:
     )
 
 
-def origin_airports(fact: DataFrame) -> DataFrame:
-    """Distinct (origin code, NULL name, city, state) over rows with an origin."""
-    return _airports(fact, "origin", "origin_city", "origin_state")
-
-
 def destination_only_airports(fact: DataFrame) -> DataFrame:
     """Destinations never seen as an origin, with their city and state spellings.
 
@@ -100,8 +95,25 @@ def destination_only_airports(fact: DataFrame) -> DataFrame:
 
 
 def dim_airport(fact: DataFrame) -> DataFrame:
-    """Origin airports, then airports seen only as destinations; no further deduplication."""
-    return origin_airports(fact).unionByName(destination_only_airports(fact))
+    """Origin airports, then airports seen only as destinations; no further deduplication.
+
+    Both ends of every flight go through one aggregate; a spelling seen only at destinations
+    stays when its airport is never an origin.
+    """
+    ends = [
+        F.struct(F.col(end).alias("code"), F.col(f"{end}_city").alias("place"), F.col(f"{end}_state").alias("state"), F.lit(end == "origin").alias("departs"))
+        for end in ("origin", "dest")
+    ]
+    spellings = (
+        fact.select(F.explode(F.array(*ends)).alias("end"))
+        .where("end.code IS NOT NULL")
+        .groupBy(F.col("end.code").alias("airport_code"), city_name("end.place").alias("city"), F.col("end.state").alias("state"))
+        .agg(F.max("end.departs").alias("_departs"))
+    )
+    any_departs = F.max("_departs").over(Window.partitionBy("airport_code"))
+    return spellings.withColumn("_any", any_departs).where("_departs = _any").select(
+        "airport_code", F.lit(None).cast("string").alias("airport_name"), "city", "state"
+    )
 
 
 def dimension_counts(dims: dict[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ calendar month, column, carrier or file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,14 +102,11 @@ def missing_months(raw: DataFrame) -> DataFrame:
     )
 
 
-def null_fill_audit(typed: DataFrame, filled: DataFrame) -> DataFrame:
-    """carrier_delay NULLs after casting and after filling, as one row."""
-    before = typed.select(F.col("carrier_delay").isNull().alias("_null"), F.lit(True).alias("_before"))
-    after = filled.select(F.col("carrier_delay").isNull().alias("_null"), F.lit(False).alias("_before"))
-    both = before.unionByName(after)
-    return both.agg(
-        F.count_if(F.col("_null") & F.col("_before")).alias("null_before"),
-        F.count_if(F.col("_null") & ~F.col("_before")).alias("null_after"),
+def null_fill_audit(typed: DataFrame, fill: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """carrier_delay NULLs after casting and after ``fill``, as one row from one pass."""
+    return fill(typed.withColumn("_unfilled", F.col("carrier_delay"))).agg(
+        F.count_if(F.col("_unfilled").isNull()).alias("null_before"),
+        F.count_if(F.col("carrier_delay").isNull()).alias("null_after"),
     )
 
 
@@ -321,13 +318,13 @@ def cause_sum_mismatch(fact: DataFrame) -> DataFrame:
 
 
 
-def _curated_with_revision_flag(raw_with_delivery: DataFrame, revision_marker: str) -> tuple[DataFrame, DataFrame]:
-    """The raw lines with a ``_rev`` flag, and the distinct curated rows with ``_only_rev``.
+def _curated_with_revision_flag(raw_with_delivery: DataFrame, revision_marker: str) -> DataFrame:
+    """The distinct curated rows with ``_only_rev`` and ``_rev_lines``.
 
     A raw line comes from a revision file when its ``source_file`` contains
     ``revision_marker``.  ``_only_rev`` is 1 for a curated row that no original
-    file carries: the minimum of the flag over the copies of the row, so it
-    rides along the one deduplicating aggregate of the curation.
+    file carries, ``_rev_lines`` counts its copies from revision files; both ride
+    along the one deduplicating aggregate of the curation.
     """
     from tarmac.operators import cleanse
 
@@ -339,7 +336,7 @@ def _curated_with_revision_flag(raw_with_delivery: DataFrame, revision_marker: s
         cleanse.enrich(cleanse.fill_nulls(cleanse.cast_types(cleanse.select_flight_columns(flagged, keep)))),
         keep,
     )
-    return flagged, curated.groupBy(*CURATED_COLUMNS).agg(F.min("_rev").alias("_only_rev"))
+    return curated.groupBy(*CURATED_COLUMNS).agg(F.min("_rev").alias("_only_rev"), F.sum("_rev").alias("_rev_lines"))
 
 
 def revision_impact(raw_with_delivery: DataFrame, revision_marker: str = "_rev") -> DataFrame:
@@ -347,18 +344,14 @@ def revision_impact(raw_with_delivery: DataFrame, revision_marker: str = "_rev")
 
     ``rows`` counts distinct curated rows, ``only_in_revisions`` the curated
     rows that no original file carries, and ``revision_lines`` the raw lines
-    read from revision files.  This costs the one curation shuffle plus
-    aggregates over months.
+    read from revision files.  This costs the one curation shuffle plus an
+    aggregate over months.
     """
-    flagged, per_row = _curated_with_revision_flag(raw_with_delivery, revision_marker)
-    per_month = per_row.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("_only_rev").cast("bigint").alias("only_in_revisions")
-    )
-    lines = _raw_year_month(flagged).groupBy(F.col("year").alias("_y"), F.col("month").alias("_m")).agg(
-        F.sum("_rev").cast("bigint").alias("revision_lines")
+    return _curated_with_revision_flag(raw_with_delivery, revision_marker).groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("_only_rev").cast("bigint").alias("only_in_revisions"),
+        F.sum("_rev_lines").cast("bigint").alias("revision_lines"),
     )
-    cond = per_month["year"].eqNullSafe(lines["_y"]) & per_month["month"].eqNullSafe(lines["_m"])
-    return per_month.join(lines, cond, "inner").select("year", "month", "rows", "only_in_revisions", "revision_lines")
 
 
 def _shift(after: str, before: str) -> Column:
@@ -379,7 +372,7 @@ def late_file_kpi_shift(raw_with_delivery: DataFrame, revision_marker: str = "_r
     """
     from tarmac.functions.ratios import exact_ratio
 
-    _, per_row = _curated_with_revision_flag(raw_with_delivery, revision_marker)
+    per_row = _curated_with_revision_flag(raw_with_delivery, revision_marker)
     original = F.col("_only_rev") == F.lit(0)
     arr = F.col("arr_delay_minutes")
     per_month = per_row.groupBy("year", "month").agg(

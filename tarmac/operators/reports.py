@@ -42,9 +42,10 @@ def kpi_summary(wfact: DataFrame) -> DataFrame:
 def monthly_on_time_yoy(wfact: DataFrame) -> DataFrame:
     """On-time % per (year, month) beside the same month a year earlier, and the change.
 
-    The previous year is found by joining the monthly aggregate to itself on
-    (year - 1, month), so a missing year gives NULL instead of reaching further back.
+    The previous year is the month's row exactly one year before, found by a window over the monthly
+    aggregate, so a missing year gives NULL instead of reaching further back.
     """
+    year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
     m = (
         _punctuality(wfact.where(F.col("year").isNotNull() & F.col("month").isNotNull()), "year", "month")
         .select(
@@ -53,14 +54,11 @@ def monthly_on_time_yoy(wfact: DataFrame) -> DataFrame:
             F.col("_on_time").cast("decimal(19,0)").alias("a"),
             F.col("total_flights").cast("decimal(19,0)").alias("b"),
         )
+        .withColumns({"c": F.first("a").over(year_before), "d": F.first("b").over(year_before)})
     )
-    prev = m.select(
-        (F.col("year") + 1).alias("year"), "month", F.col("a").alias("c"), F.col("b").alias("d")
-    )
-    j = m.join(prev, ["year", "month"], "left")
     # change = 100 * (a/b - c/d) = 100 * (a*d - c*b) / (b*d), exact.
     diff = F.col("a") * F.col("d") - F.col("c") * F.col("b")
-    return j.select(
+    return m.select(
         "year",
         "month",
         exact_ratio(F.col("a"), F.col("b"), 2, 100).alias("on_time_pct"),
@@ -299,18 +297,15 @@ def cancellation_reasons(wfact: DataFrame) -> DataFrame:
     """Cancelled flights per (carrier, year, cancellation code), with their share of the carrier-year.
 
     ``share_pct`` is 100 x cancellations with that code / all flights of the
-    carrier in that year, 2 decimals.  The carrier-year totals are re-aggregated
-    from the per-code aggregate, so the fact is scanned and shuffled once.
+    carrier in that year, 2 decimals.  The carrier-year totals are window sums over
+    the per-code aggregate, so the fact is scanned and shuffled once.
     """
     per_code = wfact.groupBy("carrier_code", "year", "cancellation_code").agg(
         flights().alias("_flights"), cancellations().alias("cancellations")
     )
-    totals = per_code.groupBy("carrier_code", "year").agg(F.sum("_flights").alias("_total"))
-    cancelled = per_code.where(F.col("cancellations") > 0)
-    keys = ["carrier_code", "year"]
-    joined = cancelled.join(totals, [cancelled[k].eqNullSafe(totals[k]) for k in keys], "inner")
-    return joined.select(
-        cancelled["carrier_code"], cancelled["year"], "cancellation_code", "cancellations",
+    total = F.sum("_flights").over(Window.partitionBy("carrier_code", "year"))
+    return per_code.withColumn("_total", total).where(F.col("cancellations") > 0).select(
+        "carrier_code", "year", "cancellation_code", "cancellations",
         exact_ratio(F.col("cancellations"), F.col("_total"), 2, 100).alias("share_pct"),
     )
 

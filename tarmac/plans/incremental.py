@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.parse import parse_integer
 from tarmac.operators import cleanse
 from tarmac.operators.dimensions import broadcast_if_small
-from tarmac.sources import curated as lake
+from tarmac.sources import versions
+from tarmac.workspace import shared_dir
 
 
 def _ts(value: str | dt.datetime) -> Column:
@@ -58,19 +59,19 @@ def rows_of_months(raw: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def initial_load(raw: DataFrame, path: str) -> None:
-    """Run 1: curate ``raw`` and store it, replacing anything at ``path``."""
-    lake.write_curated(cleanse.curate(raw), path)
+    """Run 1: curate ``raw`` and store it as the first version at ``path``."""
+    versions.replace_months(cleanse.curate(raw), path)
 
 
 def reload_touched_months(all_raw: DataFrame, new_raw: DataFrame, path: str) -> None:
-    """Run 2: replace exactly the partitions new rows touch with a curation of all their rows.
+    """Run 2: replace exactly the months new rows touch with a curation of all their rows.
 
-    Partitions without new rows are left untouched; each touched partition is
-    swapped in at commit, and a rerun (or a restart after a failure) writes the
-    same partitions again.
+    Other months are left untouched.  Until the new version is complete, readers get the old one;
+    a rerun, or a restart after a stop, ends with the same table.
     """
-    months = touched_months(new_raw)
-    lake.overwrite_partitions(cleanse.curate(rows_of_months(all_raw, months)), path)
+    shared_dir(new_raw.sparkSession)
+    months = touched_months(new_raw).checkpoint()
+    versions.replace_months(cleanse.curate(rows_of_months(all_raw, months)), path)
 
 
 def incremental_reload(raw: DataFrame, cutoff: str | dt.datetime, path: str) -> None:

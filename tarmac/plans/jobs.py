@@ -15,7 +15,7 @@ from tarmac.functions import derive
 from tarmac.operators import carryover, cleanse, dimensions, explore, kpis, quality, reports
 from tarmac.plans import etl, incremental, quarantine, revisions, warehouse
 from tarmac.schema import CURATED_COLUMNS, DEFAULT_YEAR, RAW_COLUMNS
-from tarmac.sources import catalog
+from tarmac.sources import catalog, versions
 from tarmac.sources import curated as lake
 from tarmac.sources import raw as raw_source
 from tarmac.workspace import new_location, shared_dir
@@ -166,8 +166,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = cast_flight_types(spark, data_dir)
-    return quality.null_fill_audit(typed, cleanse.fill_nulls(typed))
+    return quality.null_fill_audit(cast_flight_types(spark, data_dir), cleanse.fill_nulls)
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,7 +441,7 @@ def incremental_month_reload(spark: SparkSession, data_dir: str, cutoff: str = D
     """Curate rows delivered up to ``cutoff``, then rebuild the months later rows touch."""
     path = new_location(spark, "incremental")
     incremental.incremental_reload(_raw_with_delivery(spark, data_dir), cutoff, path)
-    return lake.read_curated(spark, path)
+    return versions.read_current(spark, path)
 
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
