@@ -28,8 +28,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of every group of near duplicates the document with the least id."""
-    others = similar_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("other_id"))
-    return docs.join(stored(others), F.col("doc_id") == F.col("other_id"), "left_anti")
+    others = stored(similar_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")))
+    return docs.join(others, docs["doc_id"] == others["other_id"], "left_anti")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -92,4 +92,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
 def without_leaks(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that contain no item, with all their columns."""
     leaked = stored(find_leaks(docs, items, percent).select(F.col("row_key").alias("leaked_key")).distinct())
-    return docs.join(leaked, row_key() == F.col("leaked_key"), "left_anti")
+    return docs.join(leaked, row_key() == leaked["leaked_key"], "left_anti")

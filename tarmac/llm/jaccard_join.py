@@ -22,6 +22,8 @@ from tarmac.llm.store import stored
 #: Sets with similarity 0.8 agree on one of 32 keys of 4 minima but for 5 pairs in 100 million.
 KEYS, MINIMA = 32, 4
 BITS = 1024
+#: Members of a tile that one task puts in order of size.
+PIECE = 10_000
 FACTORS = np.random.default_rng(3).integers(0, 2**63, (KEYS * MINIMA, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
 SIGNATURE = "doc_id {id}, n_shingles bigint, low bigint, high bigint, keys array<bigint>, bitmap array<bigint>"
@@ -145,11 +147,13 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         """Whether sizes and bitmaps leave a pair of sets open."""
         return may_be_similar(*(F.col(f"{s}.{c}") for s in (x, y) for c in ("n_shingles", "bitmap")), percent)
 
-    # Tie every member of a tile to the tile's least one and to the one before it by size.
+    # Tie every member of a tile to the tile's least one and to the one before it by size. Large tiles
+    # are put in order piece by piece, so that no task holds a whole one.
     tiles = tiles_of(sets, percent)
     centres = tiles.groupBy("tile").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
-    shared = stored(tiles.join(centres.where("members > 1").drop("members"), "tile"))
-    before = F.lag("node").over(Window.partitionBy("tile").orderBy("n_shingles", "node"))
+    shared = stored(tiles.join(centres.where("members > 1"), "tile"))
+    piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / PIECE))
+    before = F.lag("node").over(Window.partitionBy("tile", piece).orderBy("n_shingles", "node"))
     ties = (
         shared.withColumn("before", before)
         .select("node", F.explode(F.array("centre", "before")).alias("other"))

@@ -37,8 +37,9 @@ def texts() -> dict[int, str | None]:
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    rows = [(k, t, "en", "src0", 1, "x", 2) for k, t in texts.items()]
-    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, keys string, tile int")
+    rows = [(k, t, "en", "src0", 1, "x", 2, 3, 4) for k, t in texts.items()]
+    further = "keys string, tile int, other_id int, leaked_key int"
+    return spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {further}")
 
 
 def shingle_set(text: str | None) -> frozenset:
@@ -46,7 +47,9 @@ def shingle_set(text: str | None) -> frozenset:
     return frozenset(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))) if words else frozenset()
 
 
-def test_similar_groups(docs, texts):
+@pytest.mark.parametrize("piece", [jaccard_join.PIECE, 2])
+def test_similar_groups(docs, texts, monkeypatch, piece):
+    monkeypatch.setattr(jaccard_join, "PIECE", piece)
     sets, group = {k: shingle_set(t) for k, t in texts.items()}, {k: k for k in texts}
     for a in sorted(sets):
         for b in sorted(sets):
