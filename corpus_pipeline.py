@@ -38,7 +38,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document once, and those of sources below their target weight in further epochs."""
+    """Every document at least once, and in as many further epochs as bring the sources to their target weights."""
     return mix_whole_rows(docs, mix_levels(), MIX_WEIGHTS)
 
 

@@ -21,23 +21,51 @@ def place_in_epoch(seed: int, epoch: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, F.col("doc_id")), 1)
 
 
+def node_weight(path_levels: Sequence[str], weights: Mapping[str, float]) -> Column:
+    """Weight of a node, which ``weights`` has by path ("web/en/src0"); the default is 1."""
+    if not weights:
+        return F.lit(1.0)
+    given = F.create_map(*(F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1]))))
+    path = F.concat_ws("/", *path_levels)
+    return F.coalesce(F.get(F.map_values(F.map_filter(given, lambda k, _: k == path)), F.lit(0)), F.lit(1.0))
+
+
+def leaf_tokens(sizes: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """(levels, tokens) of each leaf that holds a token."""
+    return sizes.groupBy(*levels).agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") > 0)
+
+
+def whole_budget(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, float], epochs: float) -> float:
+    """The least budget of which ``share_out`` gives every leaf at least the tokens it holds.
+
+    Goes up the tree: siblings get tokens by weight until the one that is largest for its weight
+    has what it needs; what they take together is what their parent needs. Leaves of weight 0 need nothing.
+    """
+    nodes = leaves.select(*levels, (F.col("tokens") * epochs).alias("room"), F.col("tokens").cast("double").alias("need"))
+    for depth in range(len(levels), 0, -1):
+        above = list(levels[: depth - 1])
+        siblings = Window.partitionBy(*above) if above else Window.partitionBy(F.lit(0))
+        weighted = nodes.withColumn("weight", node_weight(levels[:depth], weights))
+        reached = F.max(F.when(F.col("weight") > 0, F.col("need") / F.col("weight"))).over(siblings)
+        taken = F.when(F.col("weight") > 0, F.least(F.col("room"), F.col("weight") * F.col("reached"))).otherwise(0.0)
+        nodes = weighted.withColumn("reached", reached).groupBy(*above).agg(F.sum("room").alias("room"), F.sum(taken).alias("need"))
+    return nodes.first()["need"] or 0.0
+
+
 def share_out(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, float], budget: float, epochs: float) -> DataFrame:
     """``leaves`` (levels, tokens) with their ``allotted`` tokens.
 
     The budget goes down the tree level by level: children share their parent's tokens by weight,
     and none gets more than ``epochs`` times what it holds. What one can't take goes to its
     siblings first; only when all of them are full does their parent's own share shrink, to the
-    benefit of its siblings. ``weights`` is keyed by path ("web/en/src0"); the default is 1.
+    benefit of its siblings.
     """
-    given = F.create_map(*(F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1])))) if weights else None
     shared = leaves.withColumn("allotted", F.lit(float(budget)))
     for depth in range(1, len(levels) + 1):
-        path = F.concat_ws("/", *levels[:depth])
-        weight = F.coalesce(F.get(F.map_values(F.map_filter(given, lambda k, _: k == path)), F.lit(0)), F.lit(1.0)) if weights else F.lit(1.0)
         nodes = (
             shared.groupBy(*levels[:depth])
             .agg((F.sum("tokens") * epochs).alias("room"), F.first("allotted").alias("parent"))
-            .withColumn("weight", weight)
+            .withColumn("weight", node_weight(levels[:depth], weights))
         )
         # Fill children in order of room by weight: the level reached by the last one not full is the
         # greatest of these running levels, as each full child leaves more for the rest.
@@ -56,7 +84,7 @@ def plan_mix(
     sizes: DataFrame,
     levels: Sequence[str],
     weights: Mapping[str, float],
-    budget: int | None = None,
+    budget: float | None = None,
     epochs: float = 4.0,
     seed: int = 0,
 ) -> DataFrame:
@@ -65,7 +93,7 @@ def plan_mix(
     ``sizes`` has doc_id, the levels and ``tokens``. The prefix has the rows before the first one
     with which the leaf would exceed its tokens. budget defaults to all tokens there are.
     """
-    leaves = stored(sizes.groupBy(*levels).agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") > 0))
+    leaves = stored(leaf_tokens(sizes, levels))
     if budget is None:
         budget = leaves.agg(F.sum("tokens")).first()[0] or 0
     allotted = stored(
@@ -128,12 +156,15 @@ def mix_sources(
 def mix_whole_rows(
     docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, float], epochs: float = 4.0, seed: int = 0
 ) -> DataFrame:
-    """``docs`` with all their columns, where rows of leaves below their target weight repeat.
+    """``docs`` with all their columns, mixed to the target weights without losing a row.
 
-    As ``mix_sources`` with as many tokens as there are, but every row stays at least once.
+    As ``mix_sources``, with the least budget that holds every leaf whole: the leaf that is largest for
+    its weight takes part once, the others repeat until the weights are met or they reach ``epochs``.
+    Rows without a word and those of weight 0 stay once.
     """
     named = [F.coalesce(value.cast("string"), F.lit("none")).alias(name) for name, value in levels.items()]
     sizes = stored(docs.select("doc_id", *named, count_words(F.col("text")).alias("tokens")))
-    plan = plan_mix(sizes, list(levels), weights, None, epochs, seed)
+    budget = whole_budget(leaf_tokens(sizes, list(levels)), list(levels), weights, epochs)
+    plan = plan_mix(sizes, list(levels), weights, budget, epochs, seed)
     rows = docs.select("doc_id", *named, F.struct("*").alias("row"))
     return in_epochs(rows, plan, list(levels), seed, least=1).select("row.*")

@@ -125,6 +125,30 @@ def test_mix_takes_whole_epochs_and_a_prefix(spark):
     assert mixing.mix_sources(docs.limit(0), {"origin": F.col("source")}, {}).count() == 0
 
 
+def test_whole_rows_meet_the_weights(spark):
+    rows = [(i, "one two three four five", "big" if i < 900 else "small") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    levels = {"origin": F.col("source")}
+
+    def held(weights: dict[str, float]) -> dict[str, int]:
+        whole = mixing.mix_whole_rows(docs, levels, weights)
+        assert whole.select("doc_id").distinct().count() == len(rows)
+        return {r.source: r["count"] for r in whole.groupBy("source").count().collect()}
+
+    assert held({}) == {"big": 900, "small": 900}
+    assert held({"big": 1.0, "small": 9.0}) == {"big": 900, "small": 1200}  # four epochs at most
+    assert held({"big": 9.0, "small": 1.0}) == {"big": 2700, "small": 300}
+
+
+def test_whole_budget_goes_up_the_tree(spark):
+    leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 100), ("b", "z", 100)], "top string, low string, tokens long")
+    # y needs 100, x is full with 40, and b gets as much as both.
+    assert mixing.whole_budget(leaves, ["top", "low"], {}, 4.0) == pytest.approx(280)
+    got = {r.low: r.allotted for r in mixing.share_out(leaves, ["top", "low"], {}, 280, 4.0).collect()}
+    assert got == pytest.approx({"x": 40, "y": 100, "z": 140})
+    assert mixing.whole_budget(leaves.limit(0), ["top", "low"], {}, 4.0) == 0
+
+
 def test_sharding(spark, docs, texts):
     tree, grown = sharding.REGIONS, {**sharding.REGIONS, **sharding.NEW_REGION}
     ids = spark.range(4000).selectExpr("id as doc_id", "cast(id % 7 as string) as text", "1 as shard")
