@@ -17,6 +17,7 @@ COMMON_WORDS = (
     "el los las y en del se con su al lo por"
 )
 COMMON = tuple(COMMON_WORDS.split())
+PER_LANGUAGE = 12  # of them
 
 # Characters by class: what stands outside all of them (other scripts' signs, controls) is the rest.
 CLASSES = {
@@ -144,34 +145,68 @@ def text_figures(docs: DataFrame) -> DataFrame:
     )
 
 
+def likely_language(word_shares: Column) -> Column:
+    """Which language's common words a text has most of, as their place in COMMON; NULL if it has none."""
+    parts = [
+        F.struct(total(F.slice(word_shares, i + 1, PER_LANGUAGE), "double").alias("share"), F.lit(i).alias("place"))
+        for i in range(0, len(COMMON), PER_LANGUAGE)
+    ]
+    return let(F.greatest(*parts), lambda most: F.when(most["share"] > 0, most["place"]))
+
+
+def language_references(figures: DataFrame) -> DataFrame:
+    """(lang, references): the usual shares of each language, and for a NULL language those of all.
+
+    Without any labelled text, texts are grouped by the language whose common words they have most
+    of; those with none of these words count only where no text has any.
+    """
+
+    def summed(name: str, n: int) -> Column:
+        return F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(n)))
+
+    group = F.when(F.col("lang").isNull(), likely_language(F.col("word_shares")))
+    usual = stored(
+        figures.groupBy("lang", group.alias("likely")).agg(
+            shares(summed("class_shares", len(CLASSES) + 1)).alias("classes"),
+            shares(summed("word_shares", len(COMMON) + 1)).alias("words"),
+        )
+    )
+    reference = F.struct("classes", "words")
+    surest = F.when(F.col("lang").isNotNull(), 0).when(F.col("likely").isNotNull(), 1).otherwise(2)
+    by_rank = usual.groupBy(surest.alias("rank")).agg(F.collect_list(reference).alias("references"))
+    for_all = by_rank.agg(F.min_by("references", "rank").alias("references")).where(F.col("references").isNotNull())
+    own = usual.where(F.col("lang").isNotNull()).select("lang", F.array(reference).alias("references"))
+    return own.union(for_all.select(F.lit(None).cast("string").alias("lang"), "references"))
+
+
 def judge_quality(docs: DataFrame, min_words: int = 50, max_distance: float = 0.43) -> DataFrame:
     """Per row of ``docs``: its counts, whether the base rules fail it, and whether it is kept.
 
     Base rules: at least ``min_words`` words, and at most half of them in repeated 3-word
     windows. What passes is compared with all texts of its language: by character classes, and by
     common words. Where the two distances from the language's shares add up to more than
-    ``max_distance``, it isn't kept. A text whose language is NULL has no reference and is judged by
-    the base rules alone. NULL texts count as empty. One row per input row, repeated rows included.
+    ``max_distance``, it isn't kept. A text whose language is NULL is compared with every language and
+    judged by the nearest. NULL texts count as empty. One row per input row, repeated rows included.
     """
     figures = stored(text_figures(docs))
+    references = stored(language_references(figures.where(F.col("n_words") >= min_words))).withColumnRenamed("lang", "of")
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
-    def summed(name: str, n: int) -> Column:
-        return F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(n)))
+    def distances(reference: Column) -> Column:
+        by_class = jensen_shannon(F.col("class_shares"), reference["classes"])
+        by_word = jensen_shannon(F.col("word_shares"), reference["words"])
+        return let(
+            F.struct(by_class.alias("c"), by_word.alias("w")),
+            lambda d: F.struct((d["c"] + d["w"]).alias("sum"), d["c"].alias("class_distance"), d["w"].alias("word_distance")),
+        )
 
-    references = figures.where((F.col("n_words") >= min_words) & F.col("lang").isNotNull()).groupBy("lang").agg(
-        shares(summed("class_shares", len(CLASSES) + 1)).alias("class_reference"),
-        shares(summed("word_shares", len(COMMON) + 1)).alias("word_reference"),
-    )
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    near = F.col("class_distance") + F.col("word_distance") <= max_distance
     return (
-        figures.join(stored(references), "lang", "left")
-        .withColumn("class_distance", jensen_shannon(F.col("class_shares"), F.col("class_reference")))
-        .withColumn("word_distance", jensen_shannon(F.col("word_shares"), F.col("word_reference")))
+        figures.join(references, F.col("lang").eqNullSafe(F.col("of")), "left")
+        .withColumn("nearest", F.array_min(F.transform("references", distances)))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             failed.alias("base_failed"),
-            (~failed & F.coalesce(near, F.lit(True))).alias("kept"),
-            "class_distance", "word_distance",
+            (~failed & F.coalesce(F.col("nearest.sum") <= max_distance, F.lit(True))).alias("kept"),
+            "nearest.class_distance", "nearest.word_distance",
         )
     )
