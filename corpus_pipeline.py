@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tarmac.llm.decontamination import without_leaks
 from tarmac.llm.jaccard_join import similar_groups
 from tarmac.llm.jobs import MIX_WEIGHTS, SAMPLE_LONGEST, SAMPLE_TEXTS, mix_levels, read_table
-from tarmac.llm.language import UNKNOWN, fit_trees, identify_language, sample_texts
+from tarmac.llm.language import UNKNOWN, fit_trees, has_letter, identify_language, sample_texts
 from tarmac.llm.mixing import mix_whole_rows
 from tarmac.llm.sharding import NEW_REGION, REGIONS, place_on_shards
 from tarmac.llm.store import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; where ``lang`` is NULL, the predicted language fills it."""
+    """Documents with a letter; where ``lang`` is NULL, the predicted language fills it.
+
+    It stays NULL when no labelled text exists to learn a language from.
+    """
     trees = fit_trees(sample_texts(docs, SAMPLE_TEXTS, SAMPLE_LONGEST))
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    told = identify_language(rows, trees, carried="row").where(F.col("lang_pred") != UNKNOWN)
-    filled = F.coalesce("row.lang", "lang_pred").alias("lang")
+    rows = docs.where(has_letter(F.col("text"))).select(F.struct("*").alias("row"), "text")
+    told = identify_language(rows, trees, carried="row")
+    filled = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang")
     return told.select(*(filled if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
 
 

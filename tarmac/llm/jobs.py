@@ -14,7 +14,7 @@ from tarmac.llm.repeated_strings import remove_repeats
 from tarmac.llm.secrets import find_secrets, secrets_digest
 from tarmac.llm.sharding import NEW_REGION, REGIONS, place_on_shards
 
-#: Labelled texts per language, and the longest of them in characters, from which language trees are fitted.
+#: Labelled texts per language from which language trees are fitted, and the characters taken of each at most.
 SAMPLE_TEXTS, SAMPLE_LONGEST = 200, 20_000
 
 #: Texts that carry a licence are a domain of their own with a tenth of the mix; English gets a triple share.

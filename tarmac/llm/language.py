@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tarmac.llm.buffers import text_bytes
 
@@ -108,11 +108,21 @@ def code_lengths(trees: ContextTrees, index: np.ndarray, data: np.ndarray, offse
     return total
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def sample_texts(docs: DataFrame, per_language: int, longest: int) -> dict[str, list[str]]:
-    """Up to ``per_language`` labelled texts of each language, of ``longest`` characters at most, chosen by hash."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, longest))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    rows = labelled.select("lang", "text", turn.alias("turn")).where(F.col("turn") <= per_language).collect()
+    """Up to ``per_language`` labelled texts of each language, chosen by hash.
+
+    Of a text with more than ``longest`` characters a piece of that length is taken, from a place
+    that the hash gives too.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text", F.xxhash64("text").alias("hash"))
+    start = F.pmod("hash", F.greatest(F.length("text") - longest, F.lit(0)) + 1).cast("int") + 1
+    pieces = labelled.select("lang", "hash", F.substring("text", start, F.lit(longest)).alias("text"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    rows = pieces.select("lang", "text", turn.alias("turn")).where(F.col("turn") <= per_language).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.turn)):
         samples.setdefault(row.lang, []).append(row.text.lower())
@@ -151,6 +161,6 @@ def identify_language(docs: DataFrame, trees: ContextTrees, carried: str = "doc_
     texts = docs.select(
         carried,
         F.concat(F.lit(LEAD), F.lower(F.coalesce("text", F.lit("")))).alias("text"),
-        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"),
+        has_letter(F.col("text")).alias("has_letter"),
     )
     return texts.mapInArrow(predict, schema)

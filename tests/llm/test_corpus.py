@@ -184,6 +184,13 @@ def test_url_filters(spark):
     assert {r.page_id: r.lists for r in got.collect()} == {1: ["spam"], 2: ["late"], 3: ["late"], 4: [], 5: [], 6: ["ads"], 7: []}
 
 
+def test_known_language_without_labels(spark):
+    rows = [(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "more words", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in kept) == [(1, "some words", None), (4, "more words", None)]
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(spark, docs, scratch_dir):
     rows, columns = docs, docs.columns
     spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
