@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tarmac.llm.decontamination import find_leaks
 from tarmac.llm.jaccard_join import similar_groups
 from tarmac.llm.language import fit_trees, identify_language, sample_texts
+from tarmac.llm.lexical_search import rank_documents
+from tarmac.llm.licenses import find_licenses, license_digest
 from tarmac.llm.mixing import mix_sources
 from tarmac.llm.personal_data import find_personal_data, personal_data_digest
 from tarmac.llm.quality_rules import judge_quality
@@ -89,3 +91,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     trees = fit_trees(sample_texts(docs.where(~held_out()), SAMPLE_TEXTS, SAMPLE_LONGEST))
     return identify_language(docs, trees).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or worded in each document."""
+    return license_digest(find_licenses(read_table(spark, data_dir, "documents")))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents whose words fit each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
