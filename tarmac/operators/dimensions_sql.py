@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from tarmac.operators.cleanse_sql import with_curated
 
-_DIM_DATE = (
+DIM_DATE_SELECT = (
     "SELECT DISTINCT date_key, flight_date AS full_date, CAST(year AS SMALLINT) AS year, "
     "CAST(quarter AS SMALLINT) AS quarter, CAST(month AS SMALLINT) AS month, month_name, "
     "CAST(dayofmonth AS SMALLINT) AS day_of_month, CAST(dayofweek AS SMALLINT) AS day_of_week, "
     "day_name, is_weekend, CAST(weekofyear(flight_date) AS SMALLINT) AS week_of_year "
     "FROM wfact WHERE date_key IS NOT NULL"
 )
-_DIM_CARRIER = (
+DIM_CARRIER_SELECT = (
     "SELECT c.carrier_code, n.carrier_name FROM (SELECT DISTINCT carrier_code FROM fact "
     "WHERE carrier_code IS NOT NULL) c LEFT JOIN carrier_names n ON c.carrier_code = n.carrier_code"
 )
@@ -24,17 +24,17 @@ _DEST_ONLY = (
     "split_part(dest_city, ', ', 1) AS city, dest_state AS state FROM fact WHERE dest IS NOT NULL "
     "AND dest NOT IN (SELECT origin FROM fact WHERE origin IS NOT NULL)"
 )
-_DIM_AIRPORT = f"{_ORIGINS} UNION ALL {_DEST_ONLY}"
-_DIMS = f", dim_date AS ({_DIM_DATE}), dim_carrier AS ({_DIM_CARRIER}), dim_airport AS ({_DIM_AIRPORT}) "
+DIM_AIRPORT_SELECT = f"{_ORIGINS} UNION ALL {_DEST_ONLY}"
+_DIMS = f", dim_date AS ({DIM_DATE_SELECT}), dim_carrier AS ({DIM_CARRIER_SELECT}), dim_airport AS ({DIM_AIRPORT_SELECT}) "
 
 
 def _with_dims(select: str) -> str:
     return with_curated("SELECT 1").replace(" SELECT 1", _DIMS + select)
 
 
-DIM_DATE = with_curated(_DIM_DATE)
-DIM_CARRIER = with_curated(_DIM_CARRIER)
-DIM_AIRPORT = with_curated(_DIM_AIRPORT)
+DIM_DATE = with_curated(DIM_DATE_SELECT)
+DIM_CARRIER = with_curated(DIM_CARRIER_SELECT)
+DIM_AIRPORT = with_curated(DIM_AIRPORT_SELECT)
 DESTINATION_ONLY_AIRPORTS = with_curated(_DEST_ONLY)
 
 DIMENSION_COUNTS = _with_dims(

@@ -7,10 +7,17 @@ names are joined onto the aggregated rows, not onto the fact: the name is a
 function of the code (the lookup's codes are unique), so grouping by code and
 naming afterwards gives the same groups with a join over a few thousand rows
 instead of the whole fact.
+
+Each table comes in two steps: sums per group, then the table's columns from the
+sums.  Sums of new rows can be added to stored ones (``add_sums``), which brings
+a table up to date without reading the rows it was built from.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +50,8 @@ DAILY_KEYS = (
 )
 
 
-def mv_daily_carrier_performance(wfact: DataFrame, dim_carrier: DataFrame) -> DataFrame:
-    """Flights, punctuality, delays, cancellations and cause minutes per day and carrier."""
-    agg = wfact.groupBy(*DAILY_KEYS).agg(
+def daily_sums(wfact: DataFrame) -> DataFrame:
+    return wfact.groupBy(*DAILY_KEYS).agg(
         flights().alias("total_flights"),
         on_time_flights().alias("on_time_flights"),
         F.sum("arr_delay_minutes").alias("_arr"),
@@ -57,7 +63,10 @@ def mv_daily_carrier_performance(wfact: DataFrame, dim_carrier: DataFrame) -> Da
         F.sum("security_delay").alias("total_security_delay"),
         F.sum("late_aircraft_delay").alias("total_late_aircraft_delay"),
     )
-    named = with_carrier_name(agg, dim_carrier)
+
+
+def daily_table(sums: DataFrame, dim_carrier: DataFrame) -> DataFrame:
+    named = with_carrier_name(sums, dim_carrier)
     return named.select(
         *DAILY_KEYS[:-1], "carrier_code", "carrier_name",
         "total_flights", "on_time_flights",
@@ -71,12 +80,16 @@ def mv_daily_carrier_performance(wfact: DataFrame, dim_carrier: DataFrame) -> Da
     )
 
 
+def mv_daily_carrier_performance(wfact: DataFrame, dim_carrier: DataFrame) -> DataFrame:
+    """Flights, punctuality, delays, cancellations and cause minutes per day and carrier."""
+    return daily_table(daily_sums(wfact), dim_carrier)
+
+
 ROUTE_KEYS = ("route", "origin", "dest", "origin_city", "origin_state", "dest_city", "dest_state", "year")
 
 
-def mv_route_performance(wfact: DataFrame) -> DataFrame:
-    """Traffic, delay, distance and punctuality per route text (city spellings split it) and year."""
-    agg = wfact.groupBy(*ROUTE_KEYS).agg(
+def route_sums(wfact: DataFrame) -> DataFrame:
+    return wfact.groupBy(*ROUTE_KEYS).agg(
         flights().alias("total_flights"),
         F.sum("arr_delay_minutes").alias("_arr"),
         F.sum("distance").alias("_dist"),
@@ -85,7 +98,10 @@ def mv_route_performance(wfact: DataFrame) -> DataFrame:
         cancellations().alias("cancellations"),
         F.sum("total_delay_minutes").alias("total_delay_minutes"),
     )
-    return agg.select(
+
+
+def route_table(sums: DataFrame) -> DataFrame:
+    return sums.select(
         *ROUTE_KEYS,
         "total_flights",
         mean("_arr").alias("avg_arr_delay"),
@@ -97,12 +113,16 @@ def mv_route_performance(wfact: DataFrame) -> DataFrame:
     )
 
 
+def mv_route_performance(wfact: DataFrame) -> DataFrame:
+    """Traffic, delay, distance and punctuality per route text (city spellings split it) and year."""
+    return route_table(route_sums(wfact))
+
+
 CAUSE_KEYS = ("year", "month", "month_name", "carrier_code", "primary_delay_cause", "delay_category")
 
 
-def mv_monthly_delay_causes(wfact: DataFrame, dim_carrier: DataFrame) -> DataFrame:
-    """Flights and cause minutes per month, carrier, primary cause and severity band."""
-    agg = wfact.groupBy(*CAUSE_KEYS).agg(
+def cause_sums(wfact: DataFrame) -> DataFrame:
+    return wfact.groupBy(*CAUSE_KEYS).agg(
         flights().alias("flight_count"),
         F.sum("arr_delay_minutes").alias("_arr"),
         F.sum("carrier_delay").alias("carrier_delay_total"),
@@ -111,7 +131,10 @@ def mv_monthly_delay_causes(wfact: DataFrame, dim_carrier: DataFrame) -> DataFra
         F.sum("security_delay").alias("security_delay_total"),
         F.sum("late_aircraft_delay").alias("late_aircraft_delay_total"),
     )
-    named = with_carrier_name(agg, dim_carrier)
+
+
+def cause_table(sums: DataFrame, dim_carrier: DataFrame) -> DataFrame:
+    named = with_carrier_name(sums, dim_carrier)
     return named.select(
         "year", "month", "month_name", "carrier_code", "carrier_name",
         "primary_delay_cause", "delay_category", "flight_count",
@@ -121,17 +144,24 @@ def mv_monthly_delay_causes(wfact: DataFrame, dim_carrier: DataFrame) -> DataFra
     )
 
 
+def mv_monthly_delay_causes(wfact: DataFrame, dim_carrier: DataFrame) -> DataFrame:
+    """Flights and cause minutes per month, carrier, primary cause and severity band."""
+    return cause_table(cause_sums(wfact), dim_carrier)
+
+
 HEATMAP_KEYS = ("dayofweek", "day_name", "dep_hour", "year")
 
 
-def mv_hourly_heatmap(wfact: DataFrame) -> DataFrame:
-    """Flights, average delay and punctuality per weekday, scheduled departure hour and year."""
-    agg = wfact.groupBy(*HEATMAP_KEYS).agg(
+def heatmap_sums(wfact: DataFrame) -> DataFrame:
+    return wfact.groupBy(*HEATMAP_KEYS).agg(
         flights().alias("total_flights"),
         F.sum("arr_delay_minutes").alias("_arr"),
         on_time_flights().alias("_on_time"),
     )
-    return agg.select(
+
+
+def heatmap_table(sums: DataFrame) -> DataFrame:
+    return sums.select(
         *HEATMAP_KEYS,
         "total_flights",
         mean("_arr").alias("avg_delay"),
@@ -139,6 +169,34 @@ def mv_hourly_heatmap(wfact: DataFrame) -> DataFrame:
     )
 
 
+def mv_hourly_heatmap(wfact: DataFrame) -> DataFrame:
+    """Flights, average delay and punctuality per weekday, scheduled departure hour and year."""
+    return heatmap_table(heatmap_sums(wfact))
+
+
+class KpiTable(NamedTuple):
+    """How a KPI table is made: its groups, their number of flights, sums per group, columns from sums and carriers."""
+
+    keys: tuple[str, ...]
+    flights: str
+    sums: Callable[[DataFrame], DataFrame]
+    table: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+KPI_TABLES = {
+    "mv_daily_carrier_performance": KpiTable(DAILY_KEYS, "total_flights", daily_sums, daily_table),
+    "mv_route_performance": KpiTable(ROUTE_KEYS, "total_flights", route_sums, lambda sums, _: route_table(sums)),
+    "mv_monthly_delay_causes": KpiTable(CAUSE_KEYS, "flight_count", cause_sums, cause_table),
+    "mv_hourly_heatmap": KpiTable(HEATMAP_KEYS, "total_flights", heatmap_sums, lambda sums, _: heatmap_table(sums)),
+}
+
+
+def add_sums(stored: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Stored sums with those of further rows added, group by group; NULL is a group of its own."""
+    together = stored.unionByName(new).groupBy(*keys)
+    return together.agg(*(F.sum(c).alias(c) for c in stored.columns if c not in keys))
+
+
 def kpi_reconciliation(tables: dict[str, tuple[DataFrame, str]], fact: DataFrame) -> DataFrame:
     """Per KPI table: the sum of its flight counts against the fact's row count.
 

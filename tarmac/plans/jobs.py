@@ -219,12 +219,8 @@ def _carrier_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dims(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    fact = etl.curated_fact(spark, data_dir)
-    return {
-        "dim_date": dimensions.dim_date(etl.warehouse_fact(spark, data_dir)),
-        "dim_carrier": _dim_carrier(spark, data_dir),
-        "dim_airport": dimensions.dim_airport(fact),
-    }
+    """The stored dimensions."""
+    return {name: _stored(spark, data_dir, name).drop("load") for name in dimensions.DIMENSION_KEYS}
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,9 +364,9 @@ def carrier_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse
 
 
-def _warehouse_location(spark: SparkSession) -> str:
+def _warehouse_location(spark: SparkSession, database: str = catalog.DEFAULT_DATABASE) -> str:
     app = spark.sparkContext.applicationId
-    return f"{shared_dir(spark)}/tarmac/{app}/warehouse/{catalog.DEFAULT_DATABASE}.db"
+    return f"{shared_dir(spark)}/tarmac/{app}/warehouse/{database}.db"
 
 
 # Which data folder the warehouse namespace was last built from, per session.
@@ -408,6 +404,21 @@ def _warehouse_of(spark: SparkSession, data_dir: str) -> None:
         _ensure_warehouse(spark, data_dir)
 
 
+UPDATE_CUTOFF = "2024-01-01 00:00:00+00:00"
+
+
+def update_warehouse(spark: SparkSession, data_dir: str, cutoff: str = UPDATE_CUTOFF) -> DataFrame:
+    """Build a warehouse from rows delivered up to ``cutoff``, then add the later ones; what the second load did."""
+    database, raw, names = "analytics_updated", _raw_with_delivery(spark, data_dir), raw_source.read_carrier_names(spark, data_dir)
+    deliveries = []
+    for rows in (incremental.delivered_until(raw, cutoff), incremental.delivered_after(raw, cutoff)):
+        location = new_location(spark, "delivery")
+        lake.write_curated(cleanse.curate(rows), location)
+        deliveries.append(lake.read_curated(spark, location))
+    warehouse.build_warehouse(spark, deliveries[0], names, database, _warehouse_location(spark, database))
+    return warehouse.update_warehouse(spark, deliveries[1], names, warehouse.FIRST_LOAD + 1, database)
+
+
 def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the curated rows into analytics.fact_flights and count the stored rows per year."""
     key = (spark.sparkContext.applicationId, catalog.DEFAULT_DATABASE)

@@ -1,4 +1,4 @@
-"""Warehouse build: star schema, fact load, dimensions and KPI tables in one session.
+"""Warehouse build and update: star schema, fact, dimensions and KPI tables.
 
 Order matters and is kept: the fact is loaded and its ``year``/``month`` set
 from ``flight_date`` before ``dim_date`` reads them; origin airports are
@@ -6,24 +6,30 @@ collected before destination-only ones.  Every table is rebuilt by overwrite,
 so running the build twice leaves the same tables (never doubled rows).
 Dimensions and KPI tables are computed from the stored fact table, as a
 warehouse would, and each is one pass over the columns it needs.
+
+Further deliveries are added by ``update_warehouse`` as numbered loads.  A load
+appends to the fact and the dimensions what they lack, adds the sums of its own
+rows to the stored KPI sums and derives the KPI tables from them, so earlier
+rows are neither rewritten nor aggregated again.  Every step can be repeated: after a stop, run
+the same load again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.row_key import ROW_KEY, with_row_key
 from tarmac.operators import cleanse, dimensions, kpis
+from tarmac.operators.dimensions import DIMENSION_KEYS
+from tarmac.operators.kpis import KPI_TABLES
 from tarmac.sources import catalog
 from tarmac.sources.catalog import DEFAULT_BUCKETS, DEFAULT_DATABASE, FACT_TABLE, qualified
 
-KPI_TABLES = (
-    "mv_daily_carrier_performance",
-    "mv_route_performance",
-    "mv_monthly_delay_causes",
-    "mv_hourly_heatmap",
-)
-WAREHOUSE_TABLES = (FACT_TABLE, "dim_date", "dim_carrier", "dim_airport") + KPI_TABLES
+WAREHOUSE_TABLES = (FACT_TABLE, "dim_date", "dim_carrier", "dim_airport", *KPI_TABLES)
+FIRST_LOAD = 1
 
 
 def backfill_year_month(fact: DataFrame) -> DataFrame:
@@ -31,6 +37,17 @@ def backfill_year_month(fact: DataFrame) -> DataFrame:
     return cleanse.with_flight_date_calendar(fact)
 
 
+def fact_rows(curated: DataFrame, load: int) -> DataFrame:
+    """Curated rows as the fact stores them, rebalanced by carrier.
+
+    Each write task then holds one carrier's rows (large carriers are split over several tasks by
+    adaptive execution), so the bucketed write produces few, well-sized files.
+    """
+    # The fingerprint covers the feed's own year and month, by which curated rows may differ.
+    rows = backfill_year_month(with_row_key(curated)).withColumn("load", F.lit(load))
+    return rows.hint("rebalance", "carrier_code")
+
+
 def load_fact(
     spark: SparkSession,
     curated: DataFrame,
@@ -38,15 +55,10 @@ def load_fact(
     location: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Load curated rows into the fact table by column name, replacing earlier contents.
-
-    The rows are rebalanced by carrier first: each write task then holds one
-    carrier's rows (large carriers are split over several tasks by adaptive
-    execution), so the bucketed write produces few, well-sized files.
-    """
+    """Load curated rows into the fact table by column name, replacing earlier contents."""
     catalog.create_star_schema(spark, database, location, buckets)
-    rows = backfill_year_month(curated).hint("rebalance", "carrier_code")
-    catalog.overwrite_by_name(rows, spark, database, FACT_TABLE)
+    catalog.set_finished_load(spark, database, 0)
+    catalog.overwrite_by_name(fact_rows(curated, FIRST_LOAD), spark, database, FACT_TABLE)
     return spark.table(qualified(database, FACT_TABLE))
 
 
@@ -55,26 +67,45 @@ def verify_load(fact: DataFrame) -> DataFrame:
     return fact.groupBy("year").agg(F.count(F.lit(1)).alias("flights")).orderBy(F.asc_nulls_last("year"))
 
 
+def dimensions_of(fact: DataFrame, carrier_names: DataFrame) -> dict[str, DataFrame]:
+    """dim_date (sorted by date key), dim_carrier and dim_airport of some fact rows."""
+    return {
+        "dim_date": dimensions.dim_date(fact).orderBy("date_key"),
+        "dim_carrier": dimensions.dim_carrier(fact, carrier_names),
+        "dim_airport": dimensions.dim_airport(fact),
+    }
+
+
 def build_dimensions(
     spark: SparkSession, fact: DataFrame, carrier_names: DataFrame, database: str = DEFAULT_DATABASE
 ) -> None:
-    """Store dim_date (sorted by date key), dim_carrier and dim_airport from the loaded fact."""
-    catalog.overwrite_by_name(dimensions.dim_date(fact).orderBy("date_key"), spark, database, "dim_date")
-    catalog.overwrite_by_name(dimensions.dim_carrier(fact, carrier_names), spark, database, "dim_carrier")
-    catalog.overwrite_by_name(dimensions.dim_airport(fact), spark, database, "dim_airport")
+    """Store the dimensions of the loaded fact."""
+    for name, rows in dimensions_of(fact, carrier_names).items():
+        catalog.overwrite_by_name(rows.withColumn("load", F.lit(FIRST_LOAD)), spark, database, name)
+
 
+def sums_database(database: str) -> str:
+    """Namespace of the sums that a warehouse's KPI tables are derived from."""
+    return f"{database}_sums"
 
-def build_kpi_tables(spark: SparkSession, fact: DataFrame, database: str = DEFAULT_DATABASE) -> None:
-    """Store the four KPI tables under their names, from the fact and the stored dim_carrier."""
+
+def build_kpi_tables(spark: SparkSession, fact: DataFrame, database: str = DEFAULT_DATABASE, load: int = FIRST_LOAD) -> None:
+    """Store the four KPI tables from ``fact``, the rows of a load, and the sums of the load before.
+
+    The sums after each load are a table of their own that is never changed, so a load can be repeated.
+    Besides each group's flights they count those that the load added.
+    """
+    sums_in = sums_database(database)
+    catalog.create_namespace(spark, sums_in)
     dim_carrier = spark.table(qualified(database, "dim_carrier"))
-    built = {
-        "mv_daily_carrier_performance": kpis.mv_daily_carrier_performance(fact, dim_carrier),
-        "mv_route_performance": kpis.mv_route_performance(fact),
-        "mv_monthly_delay_causes": kpis.mv_monthly_delay_causes(fact, dim_carrier),
-        "mv_hourly_heatmap": kpis.mv_hourly_heatmap(fact),
-    }
-    for name, df in built.items():
-        catalog.materialize(df, spark, database, name)
+    for name, kpi in KPI_TABLES.items():
+        sums = kpi.sums(fact).withColumn("flights_added", F.col(kpi.flights))
+        if load > FIRST_LOAD:
+            before = spark.table(qualified(sums_in, f"{name}_{load - 1}")).withColumn("flights_added", F.lit(0).cast("bigint"))
+            sums = kpis.add_sums(before, sums, kpi.keys)
+        catalog.materialize(sums, spark, sums_in, f"{name}_{load}")
+        stored = spark.table(qualified(sums_in, f"{name}_{load}"))
+        catalog.materialize(kpi.table(stored, dim_carrier), spark, database, name)
 
 
 def table_counts(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -104,4 +135,70 @@ def build_warehouse(
         fact = spark.table(qualified(database, FACT_TABLE))
         build_dimensions(spark, fact, carrier_names, database)
         build_kpi_tables(spark, fact, database)
+    catalog.set_finished_load(spark, database, FIRST_LOAD)
     return table_counts(spark, database)
+
+
+def on_days_of_months(months: list[tuple[int | None, int | None]]) -> Column:
+    """Whether a fact row's date is in one of the months, in a form that prunes the sorted files."""
+    found = F.lit(False)
+    for year, month in months:
+        if year is None:
+            found = found | F.col("date_key").isNull()
+        else:
+            first = year * 10000 + month * 100
+            found = found | F.col("date_key").between(first + 1, first + 31)
+    return found
+
+
+def update_warehouse(
+    spark: SparkSession,
+    curated: DataFrame,
+    carrier_names: DataFrame,
+    load: int,
+    database: str = DEFAULT_DATABASE,
+) -> DataFrame:
+    """Bring a built warehouse up to date with the curated rows of a further delivery.
+
+    ``curated`` is read more than once, so it should be stored; its rows are distinct.  Rows that the fact holds
+    already are passed over.  Loads are numbered from 2 on, the build being 1, and done one after the other.  A load
+    that stopped half-way is completed by running it again; a finished one changes nothing.  Returns
+    ``load_report`` of the load.
+    """
+    finished = catalog.finished_load(spark, database)
+    if not 1 < load <= finished + 1:
+        raise ValueError(f"load {load} can't follow load {finished}")
+    if load > finished:
+        months = [tuple(r) for r in curated.select(F.year("flight_date"), F.month("flight_date")).distinct().collect()]
+        catalog.append_missing(fact_rows(curated, load), spark, database, FACT_TABLE, ROW_KEY, on_days_of_months(months))
+        with catalog.file_split_reads(spark):
+            # Only files of this load hold such rows; the others are skipped by their statistics.
+            added = spark.table(qualified(database, FACT_TABLE)).where(F.col("load") == load)
+            for name, rows in dimensions_of(added, carrier_names).items():
+                # One file per dimension: either all new members are stored or none.
+                members = rows.withColumn("load", F.lit(load)).coalesce(1)
+                catalog.append_missing(members, spark, database, name, [DIMENSION_KEYS[name]])
+            build_kpi_tables(spark, added, database, load)
+        catalog.set_finished_load(spark, database, load)
+    return load_report(spark, load, database)
+
+
+def load_report(spark: SparkSession, load: int, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Per table: rows before a load, rows it added, stored KPI rows whose flights it raised, rows after it."""
+    parts = []
+    for name in WAREHOUSE_TABLES:
+        if name in KPI_TABLES:
+            rows = spark.table(qualified(sums_database(database), f"{name}_{load}"))
+            flights, added = F.col(KPI_TABLES[name].flights), F.col("flights_added")
+            new, changed = flights == added, (added > 0) & (flights > added)
+        else:
+            rows = spark.table(qualified(database, name)).where(F.col("load") <= load)
+            new, changed = F.col("load") == load, F.lit(False)
+        counts = rows.agg(
+            F.count_if(~new).alias("rows_before"),
+            F.count_if(new).alias("rows_added"),
+            F.count_if(changed).alias("rows_changed"),
+            F.count(F.lit(1)).alias("rows_after"),
+        )
+        parts.append(counts.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
