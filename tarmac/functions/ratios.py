@@ -12,6 +12,8 @@ does not grow with the fact.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,5 +47,12 @@ def exact_ratio(numerator: Column, denominator: Column, decimals: int, scale: in
 
 
 def ratio_key(numerator: Column, denominator: Column) -> Column:
-    """A sortable double of ``numerator / denominator`` for ranking groups by a ratio."""
-    return numerator.cast("double") / denominator.cast("double")
+    """A sortable value of ``numerator / denominator``, equal for equal fractions only.
+
+    For counts with ``0 <= numerator <= denominator``.  Two such fractions of 64-bit counts can agree in every digit
+    that a double holds; they differ within their first 36 decimals, which are found by long division.
+    """
+    shift, whole = F.lit(Decimal(10**18)), denominator.cast("decimal(19,0)")
+    first = (numerator.cast("decimal(19,0)") * shift).cast("decimal(38,0)")
+    second = ((first % whole).cast("decimal(19,0)") * shift).cast("decimal(38,0)")
+    return F.when(denominator > 0, F.struct(_floor_divide(first, whole), _floor_divide(second, whole)))

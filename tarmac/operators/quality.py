@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
@@ -76,28 +76,26 @@ def rows_by_month(raw: DataFrame) -> DataFrame:
     )
 
 
+#: Missing months that one generated array lists at most.
+MONTHS_AT_ONCE = 60_000
+
+
 def missing_months(raw: DataFrame) -> DataFrame:
     """Calendar months between the first and last raw month that have no raw rows.
 
-    Months are numbered ``year * 12 + month - 1``; the span is generated with
-    ``sequence`` from one aggregated row, so its size is the number of months
-    covered, never the number of rows.  Years outside 1 to 9999 are no calendar
-    years and don't widen the span.
+    Months are numbered ``year * 12 + month - 1``.  Each month present is compared with the one before it,
+    and only the gaps between them are filled.
     """
-    ym = (
-        _raw_year_month(raw)
-        .where(F.col("year").between(1, 9999) & F.col("month").between(1, 12))
-        .select((F.col("year").cast("bigint") * 12 + F.col("month") - 1).alias("m"))
-    )
-    present = ym.groupBy("m").agg(F.count(F.lit(1)).alias("_n")).select("m")
-    span = ym.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).where(F.col("lo").isNotNull())
-    every = span.select(F.explode(F.sequence("lo", "hi")).alias("m"))
+    number = F.col("year").cast("bigint") * 12 + F.col("month") - 1
+    present = _raw_year_month(raw).where("year IS NOT NULL AND month BETWEEN 1 AND 12").select(number.alias("m")).distinct()
+    # One row per month reaches the window, which therefore needs no partitions.
+    before = F.lag("m").over(Window.orderBy("m"))
+    gaps = present.select((before + 1).alias("low"), (F.col("m") - 1).alias("high")).where("low <= high")
+    runs = gaps.select("high", F.explode(F.sequence("low", "high", F.lit(MONTHS_AT_ONCE).cast("bigint"))).alias("low"))
+    run = F.sequence("low", F.least("high", F.col("low") + MONTHS_AT_ONCE - 1))
     return (
-        every.join(present, "m", "left_anti")
-        .select(
-            F.floor(F.col("m") / 12).cast("int").alias("year"),
-            (F.col("m") % 12 + 1).cast("int").alias("month"),
-        )
+        runs.select(F.explode(run).alias("m"))
+        .select(F.floor(F.col("m") / 12).cast("int").alias("year"), (F.pmod("m", F.lit(12)) + 1).cast("int").alias("month"))
         .orderBy("year", "month")
     )
 

@@ -29,7 +29,7 @@ MONTHLY_ON_TIME_YOY = with_curated(
 CARRIER_RANKING = with_curated(
     "SELECT carrier_code, carrier_name, total_flights, "
     f"{ratio('o', 'total_flights', 2, 100)} AS on_time_pct, "
-    "CAST(rank() OVER (ORDER BY CAST(o AS DOUBLE) / total_flights DESC) AS INTEGER) AS rank FROM ("
+    "CAST(rank() OVER (ORDER BY CAST(o AS HUGEINT) * 1000000000000000000 // total_flights DESC) AS INTEGER) AS rank FROM ("
     f"SELECT f.carrier_code, n.carrier_name, {_P} FROM wfact f JOIN carrier_names n "
     "ON f.carrier_code = n.carrier_code GROUP BY ALL)"
 )

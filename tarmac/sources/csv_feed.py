@@ -1,7 +1,9 @@
 """Raw CSV files whose columns stand in different orders, read as one feed.
 
-Every file is matched by its own header line.  One pass over the text finds the headers; files that
-share a header are then read together by Spark's CSV reader, which parses only the columns needed.
+Every file is matched by its own header line.  One pass over the text finds the headers, and the files
+whose values hold line breaks.  Files that share a header are then read together by Spark's CSV reader,
+which parses only the columns needed.  A file without line breaks in its values is split among many tasks; one
+with them can only be read from its start.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +25,30 @@ ABSENT = "\u0001"
 FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Header line -> files that start with it, for all CSV files below ``path``.
+class Layout(NamedTuple):
+    """Files that start with the same header line; ``multiline`` tells whether their values hold line breaks."""
 
-    Like Spark's own file listing, the result grows with the number of files, not with their rows.
+    header: str
+    multiline: bool
+    files: list[str]
+
+
+def file_layouts(spark: SparkSession, path: str) -> list[Layout]:
+    """The layouts of all CSV files below ``path``.
+
+    A quoted value that goes on in the next line leaves an odd number of quotes in the line it starts in.  Like
+    Spark's own file listing, the result grows with the number of files, not with their rows.
     """
     lines = spark.read.options(**FILES).text(path).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.expr("CASE WHEN _metadata.file_block_start = 0 AND trim(value) <> '' THEN monotonically_increasing_id() END").alias("nth"),
         "value",
-        F.monotonically_increasing_id().alias("nth"),
+        (F.length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1).alias("open"),
     )
-    first = lines.where("block = 0 AND trim(value) <> ''").groupBy("file").agg(F.min_by("value", "nth").alias("header"))
-    found = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
-    return {row.header: [unquote(f) for f in row.files] for row in found.collect()}
+    first = lines.groupBy("file").agg(F.min_by("value", "nth").alias("header"), F.max("open").alias("multiline"))
+    known = first.where("header IS NOT NULL").groupBy("header", "multiline")
+    found = known.agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header", "multiline")
+    return [Layout(row.header, row.multiline, [unquote(f) for f in row.files]) for row in found.collect()]
 
 
 def read_csv_feed(spark: SparkSession, path: str, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
@@ -46,12 +59,12 @@ def read_csv_feed(spark: SparkSession, path: str, columns: Sequence[str] = RAW_C
     are doubled; values may hold line breaks.
     """
     layouts, present = [], set()
-    for header, files in files_by_header(spark, path).items():
+    for header, multiline, files in file_layouts(spark, path):
         names = [normalize_name(name) for name in next(csv.reader([header]))]
         present.update(names)
         rows = (
             spark.read.schema(", ".join(f"c{i} string" for i in range(len(names))))
-            .options(header=True, multiLine=True, quote='"', escape='"', nullValue=ABSENT, emptyValue="", maxCharsPerColumn=-1)
+            .options(header=True, multiLine=multiline, quote='"', escape='"', nullValue=ABSENT, emptyValue="", maxCharsPerColumn=-1)
             .options(**FILES)
             .csv(files)
         )

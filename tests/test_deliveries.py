@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.ratios import exact_ratio
-from tarmac.operators import dimensions, quality, reports
+from tarmac.functions.ratios import exact_ratio, ratio_key
+from tarmac.operators import cleanse, dimensions, quality, reports
 from tarmac.plans import etl, jobs
+from tarmac.sources import curated as lake
 from tarmac.sources import raw as raw_source
+from tarmac.streaming import deliveries
 
 
 @pytest.fixture()
@@ -56,9 +60,26 @@ def test_ratios_of_fractions_and_of_large_counts(spark):
     assert tuple(one.select(half, small_part, exact_ratio(large * large, large * (large + large), 2, 100)).first()) == (57.69, 25.0, 50.0)
 
 
-def test_a_year_that_is_no_calendar_year_adds_no_missing_month(spark):
-    raw = spark.createDataFrame([("2023", "1"), ("2023", "3"), ("2023000000", "1")], "year string, month string")
-    assert [tuple(r) for r in quality.missing_months(raw).collect()] == [(2023, 2)]
+@pytest.mark.parametrize("at_once", [quality.MONTHS_AT_ONCE, 7])
+def test_missing_months_of_any_year(spark, monkeypatch, at_once):
+    monkeypatch.setattr(quality, "MONTHS_AT_ONCE", at_once)
+    rows = [("2023", "1"), ("2023", "3"), ("2023", "3"), ("12023", "1"), ("2030", "13"), (None, "2"), ("-1", "12"), ("0", "2")]
+    raw = spark.createDataFrame(rows, "year string, month string")
+    got = [tuple(r) for r in quality.missing_months(raw).collect()]
+    first, last = -1 * 12 + 11, 12023 * 12
+    present = {first, 0 * 12 + 1, 2023 * 12, 2023 * 12 + 2, last}
+    assert got == [(m // 12, m % 12 + 1) for m in range(first, last) if m not in present]
+    assert quality.missing_months(raw.limit(0)).count() == quality.missing_months(raw.limit(1)).count() == 0
+
+
+def test_ratios_that_only_exact_fractions_tell_apart(spark):
+    """The first two are one double, the next two one fraction."""
+    pairs = [(10**17 + 1, 2 * 10**17 + 1), (10**17 + 2, 2 * 10**17 + 3), (1, 3), (10**17, 3 * 10**17), (7, 7), (0, 9)]
+    assert pairs[0][0] / pairs[0][1] == pairs[1][0] / pairs[1][1]
+    ratios = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "i int, n long, d long")
+    ranked = ratios.withColumn("rank", F.rank().over(Window.orderBy(F.desc(ratio_key(F.col("n"), F.col("d"))))))
+    exact = [Fraction(*pair) for pair in pairs]
+    assert {r.i: r["rank"] for r in ranked.collect()} == {i: 1 + sum(x > y for x in exact) for i, y in enumerate(exact)}
 
 
 def test_weekday_names_by_first_day_of_the_week(spark, small):
@@ -75,3 +96,21 @@ def test_empty_tables(spark, small, scratch_dir):
     assert (report.raw_rows, report.rows_after_dedup) == (0, 0)
     schema = jobs.infer_raw_schema(spark, scratch_dir).collect()
     assert len(schema) > 70 and {(r.non_null, r.inferred_type) for r in schema} == {(0, "string"), (0, "timestamp")}
+
+
+@pytest.mark.parametrize("marked", [True, False])
+def test_batches_append_what_the_table_lacks(spark, odd, scratch_dir, marked):
+    """Also to a table whose files were written without fingerprints."""
+    raw = raw_source.read_raw_by_name(spark, odd, extra=deliveries.DELIVERY_COLUMNS)
+    path, first = f"{scratch_dir}/table", raw.where("delivered_at < '2023-01-01'")
+    deliveries.ensure_table(spark, path)
+    if marked:
+        deliveries.append_new_rows(spark, first, path)
+    else:
+        lake.write_curated(cleanse.curate(first), path, "append")
+    for _ in range(2):  # the second time is a replay
+        deliveries.append_new_rows(spark, raw, path)
+        got, want = lake.read_curated(spark, path), cleanse.curate(raw)
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    plan = deliveries.stored_keys(spark, path, [(2023, 1)])._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<row_key:bigint,row_check:bigint>" in plan and "IsNull(row_key)" in plan
