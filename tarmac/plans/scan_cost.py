@@ -1,19 +1,15 @@
 """Scan cost of the same query over raw CSV text and over curated Parquet.
 
-The query is the per-carrier mean arrival delay of one year.  For each
-format the job reports how many files and bytes the scan must open after
-partition pruning, and for Parquet also the bytes of the column chunks the
-query needs (a columnar scan reads only those).  File sizes come from a
-distributed file listing (the binary-file source with its content column
-pruned); Parquet footers are read on the executors, one file per task
-batch, so nothing scales on the driver.
+The query is the per-carrier mean arrival delay of one year.  It runs once over
+each format while Spark logs its events; what the scans opened and read is then
+taken from that log, which Spark reads as a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,77 +17,73 @@ from tarmac.operators import cleanse, explore
 from tarmac.schema import DEFAULT_YEAR
 from tarmac.sources import curated as lake
 from tarmac.sources import raw as raw_source
-
-# Curated columns the per-carrier delay query reads.
-QUERY_COLUMNS = ("carrier_code", "arr_delay_minutes")
-
-
-def listed_files(spark: SparkSession, path: str, year: int, glob: str) -> DataFrame:
-    """(path, length) of the data files under ``path`` in the ``year=`` partition."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "false")
-        .load(path)
-        .where(F.col("year") == F.lit(int(year)))
-    )
-    return listing.select("path", "length")
-
-
-def _chunk_bytes(columns: Sequence[str]):
-    wanted = set(columns)
-
-    def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        for batch in batches:
-            sizes = []
-            for uri in batch["path"]:
-                fs, inner = pafs.FileSystem.from_uri(uri)
-                with fs.open_input_file(inner) as f:
-                    meta = pq.ParquetFile(f).metadata
-                total = 0
-                for g in range(meta.num_row_groups):
-                    rg = meta.row_group(g)
-                    for c in range(rg.num_columns):
-                        col = rg.column(c)
-                        if col.path_in_schema in wanted:
-                            total += col.total_compressed_size
-                sizes.append(total)
-            yield pd.DataFrame({"path": batch["path"], "column_bytes": sizes})
-
-    return footers
+from tarmac.workspace import new_location
+
+
+@contextmanager
+def logged_events(spark: SparkSession) -> Iterator[str]:
+    """Log the session's events while the body runs; gives the new shared folder that holds the log afterwards.
+
+    Sessions can log all their events (``spark.eventLog.enabled``), but only from their start on.  Parquet's
+    reads in background threads are off meanwhile, since Spark doesn't count their bytes.
+    """
+    background, before = "parquet.hadoop.vectored.io.enabled", spark.conf.get("parquet.hadoop.vectored.io.enabled", None)
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
+    folder = jvm.org.apache.hadoop.fs.Path(new_location(spark, "events"))
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    folder.getFileSystem(hadoop).mkdirs(folder)
+    settings = context.conf().clone().set("spark.eventLog.rolling.enabled", "false").set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("scan", jvm.scala.Option.empty(), folder.toUri(), settings, hadoop)
+    log.start()
+    context.addSparkListener(log)
+    spark.conf.set(background, "false")
+    try:
+        yield folder.toString()
+    finally:
+        spark.conf.unset(background) if before is None else spark.conf.set(background, before)
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+
+
+def scan_metrics(spark: SparkSession, log: str) -> DataFrame:
+    """One row of what the scans in an event log did: ``files`` and ``file_bytes`` they opened, ``read_bytes`` they read."""
+    events = spark.read.text(log).select("value", F.get_json_object("value", "$.Event").alias("event"))
+    read = F.get_json_object("value", "$['Task Metrics']['Input Metrics']['Bytes Read']").cast("bigint")
+    tasks = events.where("event = 'SparkListenerTaskEnd'").select(F.lit("read_bytes").alias("metric"), read.alias("amount"))
+
+    # Plans name the counters of their scans; the counters' values are events of their own.
+    counters = {"files": "number of files read", "file_bytes": "size of files read"}
+    named = []
+    for metric, label in counters.items():
+        ids = F.regexp_extract_all("value", F.lit(f'"name":"{label}","accumulatorId":([0-9]+)'))
+        named.append(events.select(F.lit(metric).alias("metric"), F.explode(ids.cast("array<bigint>")).alias("id")))
+    named = named[0].union(named[1]).distinct()
+    updates = F.from_json(F.get_json_object("value", "$.accumUpdates"), "array<array<bigint>>")
+    values = events.where("event LIKE '%DriverAccumUpdates'").select(F.explode(updates).alias("update"))
+    final = values.groupBy(F.col("update")[0].alias("id")).agg(F.max(F.col("update")[1]).alias("amount"))
+    opened = named.join(final, "id").select("metric", "amount")
+
+    def total(metric: str):
+        return F.coalesce(F.sum(F.when(F.col("metric") == metric, F.col("amount"))), F.lit(0)).alias(metric)
+
+    return tasks.union(opened).agg(*map(total, (*counters, "read_bytes")))
 
 
 def scan_cost(spark: SparkSession, raw_csv_path: str, curated_path: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """One row per format: files and bytes the scan opens, bytes it needs, and result groups."""
-    csv_files = listed_files(spark, raw_csv_path, year, "*.csv")
-    pq_files = listed_files(spark, curated_path, year, "*.parquet")
-    pq_chunks = pq_files.select("path").mapInPandas(_chunk_bytes(QUERY_COLUMNS), "path string, column_bytes bigint")
+    """One row per format: files and bytes the scan opened, bytes it read, and result groups.
 
+    Whatever else the session runs at the same time is counted too.
+    """
     raw = raw_source.read_raw_csv(spark, raw_csv_path).where(F.col("year") == F.lit(int(year)))
-    from_csv = explore.carrier_avg_delay(cleanse.curate(raw_source.select_raw_columns(raw)), year)
-    from_parquet = explore.carrier_avg_delay(lake.read_curated(spark, curated_path), year)
-
-    def summary(source: str, files: DataFrame, needed: DataFrame | None, result: DataFrame) -> DataFrame:
-        def part(files_n, file_bytes, needed_bytes, groups) -> list:
-            return [
-                files_n.cast("bigint").alias("files"),
-                file_bytes.cast("bigint").alias("file_bytes"),
-                needed_bytes.cast("bigint").alias("needed_bytes"),
-                groups.cast("bigint").alias("carriers"),
-            ]
-
-        zero = F.lit(0)
-        rows = files.select(*part(F.lit(1), F.col("length"), F.col("length") if needed is None else zero, zero))
-        if needed is not None:
-            rows = rows.unionByName(needed.select(*part(zero, zero, F.col("column_bytes"), zero)))
-        rows = rows.unionByName(result.select(*part(zero, zero, zero, F.lit(1))))
-        return rows.agg(*[F.sum(c).cast("bigint").alias(c) for c in ("files", "file_bytes", "needed_bytes", "carriers")]).select(
-            F.lit(source).alias("source"), "files", "file_bytes", "needed_bytes", "carriers"
-        )
-
-    return summary("raw_csv", csv_files, None, from_csv).unionByName(
-        summary("curated_parquet", pq_files, pq_chunks, from_parquet)
-    )
+    curated = {
+        "raw_csv": cleanse.curate(raw_source.select_raw_columns(raw)),
+        "curated_parquet": lake.read_curated(spark, curated_path),
+    }
+    costs = []
+    for source, fact in curated.items():
+        with logged_events(spark) as log:
+            carriers = len(explore.carrier_avg_delay(fact, year).collect())  # one row per carrier
+        counted = F.lit(carriers).cast("bigint").alias("carriers")
+        costs.append(scan_metrics(spark, log).select(F.lit(source).alias("source"), "*", counted))
+    return costs[0].unionByName(costs[1])
