@@ -3,13 +3,15 @@
 Texts with equal sets are one node. Tiles bring together sets of near sizes that agree on a MinHash
 key. Within a tile, bitmaps of the sets bound the overlap of a pair from above, and what passes is
 decided by intersecting the sorted sets. Each tile first ties its members to one of them, which
-joins large groups of copies with few comparisons; only members left outside their tile's group are
-then compared with all others in it.
+joins large groups of copies with few comparisons. Tiles that still hold several groups may hide further
+links: their members are compared where they share one of their rarest shingles, as similar sets must. Texts
+that merely have a template in common don't.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ KEYS, MINIMA = 32, 4
 BITS = 1024
 #: Members of a tile that one task puts in order of size.
 PIECE = 10_000
+#: Counters by which shingles are told rare; several shingles share one. Their number is fixed, so all tasks can have them.
+COUNTERS = 1 << 20
 FACTORS = np.random.default_rng(3).integers(0, 2**63, (KEYS * MINIMA, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
 SIGNATURE = "doc_id {id}, n_shingles bigint, low bigint, high bigint, keys array<bigint>, bitmap array<bigint>"
@@ -70,6 +74,28 @@ def sorted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, as many as it can have before the first that a similar set shares.
+
+    All sets order their shingles alike. For a similar set that is not smaller, the first few of these, which are
+    ``leading``, are enough.
+    """
+    for batch in batches:
+        sets = batch.column("hashes")
+        ends, values = sets.offsets.to_numpy(), sets.values.to_numpy()
+        kept, leading, sizes = [np.zeros(0, np.int64)], [np.zeros(0, bool)], []
+        for low, high in zip(ends[:-1], ends[1:]):
+            hashes, n = values[low:high], int(high - low)
+            most = n + percent * n // -100 + 1  # less the shared ones, rounded up
+            order = np.lexsort((hashes, counts[hashes & (COUNTERS - 1)]))[:most]
+            kept.append(hashes[order])
+            leading.append(np.arange(most) <= n + 2 * percent * n // -(100 + percent))
+            sizes.append(most)
+        node, n = (np.repeat(x, sizes) for x in (batch.column("node").to_numpy(), np.diff(ends)))
+        columns = [np.concatenate(kept), node, n.astype(np.int64), np.concatenate(leading)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["shingle", "node", "n", "leading"])
+
+
 def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each pair of sorted sets the sizes of their intersection and union."""
     for batch in batches:
@@ -100,17 +126,46 @@ def may_be_similar(n: Column, bitmap: Column, m: Column, other: Column, percent:
 def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar, by exact intersection of the sorted sets."""
     ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    closed = texts.join(ends, "node", "left_semi").select("node", closed_text(F.col("text")).alias("text"))
-    sets = stored(closed.mapInArrow(sorted_sets, "node bigint, hashes array<bigint>"))
+    sets = sets_of(texts, ends)
     sided = pairs.join(sets.toDF("a", "a_hashes"), "a").join(sets.toDF("b", "b_hashes"), "b")
     counts = sided.mapInArrow(overlaps, "a bigint, b bigint, shared bigint, either bigint")
     return counts.where(100 * F.col("shared") >= percent * F.col("either")).select("a", "b")
 
 
+def sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, hashes): the sorted sets of ``nodes``."""
+    closed = texts.join(nodes, "node", "left_semi").select("node", closed_text(F.col("text")).alias("text"))
+    return stored(closed.mapInArrow(sorted_sets, "node bigint, hashes array<bigint>"))
+
+
+def open_pairs(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``groups`` (node, component) of different components that may be similar: they share a rare shingle.
+
+    Per shingle, members of its largest component are only compared with others.
+    """
+    sets = sets_of(texts, groups)
+    counter = F.transform("hashes", lambda h: h.bitwiseAND(COUNTERS - 1).cast("int"))
+    counted = sets.select(F.explode(counter).alias("counter")).groupBy("counter").count().toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["count"].to_numpy()
+    rare = sets.mapInArrow(partial(rarest, counts=counts, percent=percent), "shingle bigint, node bigint, n bigint, leading boolean")
+    held = stored(rare.join(groups, "node"))
+    sizes = held.groupBy("shingle", "component").count().groupBy("shingle")
+    shared = sizes.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("components")).where("components > 1")
+    members = stored(held.join(shared.drop("components"), "shingle"))
+    member = F.struct("n", "node", "leading", "component")
+    outside = members.where("component <> main").select("shingle", member.alias("u"))
+    met = outside.join(members.select("shingle", member.alias("v")), "shingle")
+    smaller_leads = F.when(F.struct("u.n", "u.node") < F.struct("v.n", "v.node"), F.col("u.leading")).otherwise(F.col("v.leading"))
+    near = 100 * F.least("u.n", "v.n") >= percent * F.greatest("u.n", "v.n")
+    pairs = met.where((F.col("u.component") != F.col("v.component")) & near & smaller_leads)
+    return pairs.select(F.least("u.node", "v.node").alias("a"), F.greatest("u.node", "v.node").alias("b")).distinct()
+
+
 def tiles_of(nodes: DataFrame, percent: int) -> DataFrame:
-    """(tile, turn, node, n_shingles): a set is in the tiles of its own size band, and of the next if a similar set may be there.
+    """(tile, node, n_shingles): a set is in the tiles of its own size band, and of the next if a similar set may be there.
 
-    A band ends where the next power of two begins. ``turn`` is the key's place among the set's keys.
+    A band ends where the next power of two begins.
     """
 
     def band(size: Column) -> Column:
@@ -118,10 +173,8 @@ def tiles_of(nodes: DataFrame, percent: int) -> DataFrame:
 
     n = F.col("n_shingles")
     bands = F.array_distinct(F.array(band(n), band(F.floor(n * 100 / percent))))
-    tiles = F.flatten(
-        F.transform(bands, lambda b: F.transform("keys", lambda k, i: F.struct(F.xxhash64(k, b).alias("tile"), i.alias("turn"))))
-    )
-    return nodes.select("node", "n_shingles", F.explode(tiles).alias("at")).select("at.tile", "at.turn", "node", "n_shingles")
+    tiles = F.flatten(F.transform(bands, lambda b: F.transform("keys", lambda k: F.xxhash64(k, b))))
+    return nodes.select(F.explode(tiles).alias("tile"), "node", "n_shingles")
 
 
 def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -141,11 +194,13 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         )
     )
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
-    side = sets.select("node", F.struct("n_shingles", "bitmap", "keys").alias("set"))
+    side = sets.select("node", F.struct("n_shingles", "bitmap").alias("set"))
 
-    def open_pair(x: str, y: str) -> Column:
-        """Whether sizes and bitmaps leave a pair of sets open."""
-        return may_be_similar(*(F.col(f"{s}.{c}") for s in (x, y) for c in ("n_shingles", "bitmap")), percent)
+    def possible(pairs: DataFrame) -> DataFrame:
+        """Pairs that sizes and bitmaps leave open."""
+        both = pairs.join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b")
+        sides = (F.col(f"{s}.{c}") for s in ("x", "y") for c in ("n_shingles", "bitmap"))
+        return stored(both.where(may_be_similar(*sides, percent)).select("a", "b"))
 
     # Tie every member of a tile to the tile's least one and to the one before it by size. Large tiles
     # are put in order piece by piece, so that no task holds a whole one.
@@ -161,22 +216,14 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         .distinct()
     )
-    ties = ties.join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b").where(open_pair("x", "y")).select("a", "b")
-    tied = stored(similar_pairs(stored(ties), texts, percent))
+    tied = stored(similar_pairs(possible(ties), texts, percent))
     group = stored(connected_components(tied))
 
-    # Members outside their tile's main group meet all others of the tile, in the first tile that two share.
-    in_group = shared.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    of_centre = group.select(F.col("node").alias("centre"), F.col("component").alias("main"))
-    in_group = stored(in_group.join(of_centre, "centre", "left").withColumn("main", F.coalesce("main", "centre")))
-    outside = stored(in_group.where("component <> main").select("tile", "turn", "node", "component"))
-    left = outside.join(side, "node").toDF("u", "tile", "turn", "u_component", "x")
-    met = in_group.join(outside.select("tile").distinct(), "tile", "left_semi").select("node", "tile", "component")
-    right = met.join(side, "node").toDF("v", "tile", "v_component", "y")
-    first_shared = F.array_position(F.zip_with("x.keys", "y.keys", lambda k, j: k == j), True) == F.col("turn") + 1
-    pairs = left.join(right, (left.tile == right.tile) & (F.col("u_component") != F.col("v_component")) & open_pair("x", "y") & first_shared)
-    rest = stored(pairs.select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct())
-    links = tied.union(similar_pairs(rest, texts, percent))
+    # A similar pair that is still apart stands in a tile that holds several groups.
+    in_group = shared.join(group, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
+    mixed_tiles = in_group.groupBy("tile").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    apart = stored(in_group.join(mixed_tiles, "tile", "left_semi").select("node", "component").distinct())
+    links = tied.union(similar_pairs(possible(open_pairs(apart, texts, percent)), texts, percent))
 
     component = stored(connected_components(links))
     named = stored(sets.select(*identity, "node").join(component, "node", "left").select(*identity, F.coalesce("component", "node").alias("component")))

@@ -61,6 +61,31 @@ def test_similar_groups(docs, texts, monkeypatch, piece):
     assert len(set(group.values())) < len(texts) - 20
 
 
+def test_texts_of_one_template_are_not_all_compared(spark):
+    """Three quarters of each text or more are the template; every third has a near copy."""
+    rng = random.Random(4)
+    template = [f"t{i}" for i in range(150)]
+    rows = {i: template + [f"own{i}x{j}" for j in range(rng.choice([30, 45, 60]))] for i in range(400)}
+    for i in range(0, 60, 3):
+        copy = list(rows[i])
+        copy[rng.randrange(len(copy))] = "changed"
+        rows[1000 + i] = copy
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in rows.items()], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()}
+    assert got == {k: k - 1000 if k >= 1000 else k for k in rows}
+    groups = docs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    pairs = jaccard_join.open_pairs(groups, docs.withColumnRenamed("doc_id", "node"), 80).collect()
+    assert {(i, 1000 + i) for i in range(0, 60, 3)} <= {tuple(p) for p in pairs} and len(pairs) < 2000
+
+
+def test_open_pairs_lose_no_similar_pair(docs, texts):
+    sets = {k: shingle_set(t) for k, t in texts.items()}
+    want = {(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    nodes = docs.select(F.col("doc_id").alias("node"), "text").where(F.col("text").rlike("[^ \\n]"))
+    got = jaccard_join.open_pairs(nodes.select("node", F.col("node").alias("component")), nodes, 80).collect()
+    assert len(want) > 30 and want <= {tuple(p) for p in got}
+
+
 def test_similar_groups_of_no_rows_and_of_missing_ids(spark, docs):
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (9, "a b c d e f")], "doc_id int, text string")
