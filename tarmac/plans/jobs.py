@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import derive
-from tarmac.operators import carryover, cleanse, dimensions, explore, kpis, quality, reports
+from tarmac.operators import carryover, cleanse, connections, dimensions, explore, kpis, quality, reports
 from tarmac.plans import etl, incremental, quarantine, revisions, warehouse
 from tarmac.schema import CURATED_COLUMNS, DEFAULT_YEAR, RAW_COLUMNS
 from tarmac.sources import catalog, versions
@@ -489,3 +489,11 @@ def delay_carryover_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a flight leaves late after its aircraft arrived late on the flight before, per carrier."""
     raw = raw_source.read_raw_by_name(spark, data_dir, tables=("flight_records",), extra=("tail_number",))
     return carryover.delay_carryover(cleanse.cast_types(cleanse.select_flight_columns(raw, keep=("tail_number",))))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connections.missed_connections(etl.curated_fact(spark, data_dir))
+
+
+def block_time_plan(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
+    return connections.block_time_plan(etl.curated_fact(spark, data_dir), percent)

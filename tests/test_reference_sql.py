@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.operators import carryover_sql, cleanse_sql, dimensions_sql, explore_sql, kpis_sql, quality_sql, reports_sql
+from tarmac.operators import carryover_sql, cleanse_sql, connections_sql, dimensions_sql, explore_sql, kpis_sql, quality_sql, reports_sql
 from tarmac.plans import jobs, warehouse_sql
 
 from .compare import diff, duckdb_over
 
-SQL_MODULES = (carryover_sql, cleanse_sql, quality_sql, explore_sql, dimensions_sql, kpis_sql, reports_sql, warehouse_sql)
+SQL_MODULES = (carryover_sql, cleanse_sql, connections_sql, quality_sql, explore_sql, dimensions_sql, kpis_sql, reports_sql, warehouse_sql)
 
 ORDERED = {
     "rows_by_year", "carriers_by_year", "rows_by_month", "missing_months", "carrier_on_time_year",
