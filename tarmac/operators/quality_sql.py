@@ -92,6 +92,23 @@ QUARANTINE_RAW_ROWS = (
     "WHERE unreadable IS NOT NULL OR missing IS NOT NULL"
 )
 
+_BY_FILE = (
+    f"WITH raw AS ({RAW_WITH_DELIVERY_SQL}), typed AS ({typed_select(extra=('source_file',))}), "
+    f"filled AS ({filled_select(extra=('source_file',))}), enriched AS ({ENRICHED_SELECT}), "
+    f"given AS (SELECT DISTINCT source_file, {', '.join(CURATED_COLUMNS)} FROM enriched), "
+)
+PUBLISH_CHECKED_FILES = (
+    _BY_FILE + "files AS (SELECT source_file, count(*) AS lines, count_if(unreadable IS NOT NULL OR missing IS NOT NULL) AS faulty "
+    f"FROM ({_faults('flight_records')} UNION ALL {_faults('flight_archive')}) GROUP BY source_file), "
+    "judged AS (SELECT *, 100 * faulty <= lines AS published FROM files), "
+    "marked AS (SELECT g.source_file, bool_or(j.published) OVER "
+    f"(PARTITION BY {', '.join(f'g.{c}' for c in CURATED_COLUMNS)}) AS stored "
+    "FROM given g JOIN judged j ON g.source_file IS NOT DISTINCT FROM j.source_file) "
+    "SELECT j.source_file, CAST(lines AS BIGINT) AS lines, CAST(faulty AS BIGINT) AS faulty, published, "
+    "(SELECT CAST(count_if(stored) AS BIGINT) FROM marked m WHERE m.source_file IS NOT DISTINCT FROM j.source_file) AS table_rows "
+    "FROM judged j"
+)
+
 _FLIGHT = "year, month, dayofmonth, reporting_airline, flight_number_reporting_airline, origin, dest"
 _LINE = ("delivered_at", "tail_number", "depdelay", "arrdelay", "cancelled", "cancellationcode", "diverted")
 
