@@ -10,32 +10,46 @@ from tarmac.llm.text import let, words
 WIDTH = 5
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of all five-word shingles of a lower-cased text, in order; none for shorter texts."""
-    return let(
-        F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)),
-        lambda h: F.when(
-            F.size(h) >= WIDTH,
-            F.transform(
-                F.sequence(F.lit(0), F.size(h) - WIDTH), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(WIDTH)))
-            ),
-        ).otherwise(F.array().cast("array<bigint>")),
-    )
+def word_hashes(text: Column) -> Column:
+    return F.transform(words(F.lower(text)), lambda w: F.xxhash64(w))
+
+
+def windows(hashes: Column, width: int) -> Column:
+    """Hashes of all runs of ``width`` words, in order; none for shorter texts."""
+    starts = F.sequence(F.lit(0), F.size(hashes) - width)
+    return F.when(
+        F.size(hashes) >= width, F.transform(starts, lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(width))))
+    ).otherwise(F.array().cast("array<bigint>"))
+
+
+def item_shingles(text: Column) -> Column:
+    """(width, hashes): five-word shingles; an item of fewer words is one shingle of all its words."""
+
+    def of_words(h: Column) -> Column:
+        width = F.least(F.size(h), F.lit(WIDTH))
+        found = F.array().cast("array<bigint>")
+        for k in range(1, WIDTH + 1):
+            found = F.when(width == k, windows(h, k)).otherwise(found)
+        return F.struct(width.alias("width"), found.alias("hashes"))
+
+    return let(word_hashes(text), of_words)
 
 
 def item_signatures(items: DataFrame, percent: int) -> DataFrame:
-    """(part, item_id, n, hashes, signature) for each item with a shingle; ``part`` is its size's power of two.
+    """(part, item_id, width, n, hashes, signature) for each item with a word; ``part`` is its size's power of two.
 
     An item of n shingles may miss some of them in a document and still count as contained. Its
     signature holds its least hashes, one more than it may miss, so a document that contains the
     item shares at least one of them.
     """
-    sets = items.select("item_id", F.sort_array(F.array_distinct(shingles(F.col("text")))).alias("hashes"))
+    found = items.select("item_id", item_shingles(F.col("text")).alias("found"))
+    sets = found.select("item_id", "found.width", F.sort_array(F.array_distinct("found.hashes")).alias("hashes"))
     n = F.size("hashes")
     may_miss = n - F.ceil(n * percent / 100).cast("int")
     return sets.where(n > 0).select(
         F.length(F.bin(n)).alias("part"),
         "item_id",
+        "width",
         n.alias("n"),
         "hashes",
         F.slice("hashes", F.lit(1), may_miss + 1).alias("signature"),
@@ -51,14 +65,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     """(row_key, doc_id, item_id, n_shingles, n_shared, containment): items found inside documents.
 
     An item counts as found when at least ``percent`` / 100 of its distinct five-word shingles occur
-    in the document. Items of fewer than five words have no shingle and are never found; NULL texts
-    contain nothing. Repeated rows give one result. Every word of every document is looked at.
+    in the document; an item of fewer than five words, when all its words stand there in a row. Items and texts
+    without a word, or NULL, are never found and contain nothing. Repeated rows give one result. Every word of
+    every document is looked at.
     """
     signed = stored(item_signatures(items, percent))
     keys = stored(signed.select("part", "item_id", "n", F.explode("signature").alias("hash")))
     # Document hashes above a part's greatest signature hash can't meet it; small documents skip large parts.
-    bounds = signed.groupBy("part").agg(F.max(F.element_at("signature", -1)).alias("most")).collect()
-    hashes = shingles(F.col("text"))
+    bounds = signed.groupBy("part").agg(F.max(F.element_at("signature", -1)).alias("most"), F.collect_set("width").alias("widths")).collect()
+    widths = sorted({width for row in bounds for width in row.widths})
+    hashes = let(word_hashes(F.col("text")), lambda h: F.concat(F.array().cast("array<bigint>"), *(windows(h, k) for k in widths)))
 
     def within_bounds(h: Column) -> Column:
         most = F.lit(None).cast("bigint")
