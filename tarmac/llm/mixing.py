@@ -60,6 +60,8 @@ def share_out(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, fl
     siblings first; only when all of them are full does their parent's own share shrink, to the
     benefit of its siblings.
     """
+    for depth in range(1, len(levels) + 1):  # what has no weight makes no room for its ancestors
+        leaves = leaves.where(node_weight(levels[:depth], weights) > 0)
     shared = leaves.withColumn("allotted", F.lit(float(budget)))
     for depth in range(1, len(levels) + 1):
         nodes = (
@@ -69,12 +71,11 @@ def share_out(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, fl
         )
         # Fill children in order of room by weight: the level reached by the last one not full is the
         # greatest of these running levels, as each full child leaves more for the rest.
-        open_nodes = nodes.where(F.col("weight") > 0)
         siblings = Window.partitionBy(*levels[: depth - 1]) if depth > 1 else Window.partitionBy(F.lit(0))
         order = siblings.orderBy(F.col("room") / F.col("weight"), *levels[:depth])
         before = F.coalesce(F.sum("room").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         after = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-        filled = open_nodes.withColumn("reached", (F.col("parent") - before) / after)
+        filled = nodes.withColumn("reached", (F.col("parent") - before) / after)
         part = F.least(F.col("room"), F.col("weight") * F.max("reached").over(siblings))
         shared = shared.drop("allotted").join(filled.select(*levels[:depth], part.alias("allotted")), list(levels[:depth]))
     return shared
