@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import derive
 from tarmac.operators import carryover, cleanse, connections, dimensions, explore, kpis, quality, reports
-from tarmac.plans import etl, incremental, publishing, quarantine, revisions, warehouse
+from tarmac.plans import etl, incremental, late_arrivals, publishing, quarantine, revisions, warehouse
 from tarmac.schema import CURATED_COLUMNS, DEFAULT_YEAR, RAW_COLUMNS
 from tarmac.sources import catalog, versions
 from tarmac.sources import curated as lake
@@ -502,3 +502,10 @@ def block_time_plan(spark: SparkSession, data_dir: str, percent: int = 80) -> Da
 def publish_checked_files(spark: SparkSession, data_dir: str, max_faulty_pct: float = 1) -> DataFrame:
     """Files whose lines are in order reach a published table; what became of each file."""
     return publishing.publish_checked_files(spark, _raw_tables(spark, data_dir), new_location(spark, "checked"), max_faulty_pct)
+
+
+def predict_late_arrivals(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+    """Train and store a model on the flights before ``cutoff``, then score the later ones with it."""
+    fact, location = etl.curated_fact(spark, data_dir), new_location(spark, "late-arrivals")
+    late_arrivals.train(fact, cutoff, location)
+    return late_arrivals.score(fact, cutoff, location)
