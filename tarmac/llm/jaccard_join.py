@@ -138,10 +138,11 @@ def sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return stored(closed.mapInArrow(sorted_sets, "node bigint, hashes array<bigint>"))
 
 
-def open_pairs(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``groups`` (node, component) of different components that may be similar: they share a rare shingle.
+def open_pairs(groups: DataFrame, texts: DataFrame, side: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``groups`` (node, component) of different components that may be similar.
 
-    Per shingle, members of its largest component are only compared with others.
+    They share a rare shingle, and their sizes and bitmaps, which ``side`` (node, set) has, leave room. Per
+    shingle, members of its largest component are only compared with others.
     """
     sets = sets_of(texts, groups)
     counter = F.transform("hashes", lambda h: h.bitwiseAND(COUNTERS - 1).cast("int"))
@@ -152,13 +153,13 @@ def open_pairs(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     held = stored(rare.join(groups, "node"))
     sizes = held.groupBy("shingle", "component").count().groupBy("shingle")
     shared = sizes.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("components")).where("components > 1")
-    members = stored(held.join(shared.drop("components"), "shingle"))
-    member = F.struct("n", "node", "leading", "component")
+    members = stored(held.join(shared.drop("components"), "shingle").join(side, "node"))
+    member = F.struct("n", "node", "leading", "component", "set")
     outside = members.where("component <> main").select("shingle", member.alias("u"))
-    met = outside.join(members.select("shingle", member.alias("v")), "shingle")
+    others = members.select("shingle", member.alias("v"))
     smaller_leads = F.when(F.struct("u.n", "u.node") < F.struct("v.n", "v.node"), F.col("u.leading")).otherwise(F.col("v.leading"))
-    near = 100 * F.least("u.n", "v.n") >= percent * F.greatest("u.n", "v.n")
-    pairs = met.where((F.col("u.component") != F.col("v.component")) & near & smaller_leads)
+    room = may_be_similar(*(F.col(f"{s}.set.{c}") for s in ("u", "v") for c in ("n_shingles", "bitmap")), percent)
+    pairs = outside.join(others, "shingle").where((F.col("u.component") != F.col("v.component")) & smaller_leads & room)
     return pairs.select(F.least("u.node", "v.node").alias("a"), F.greatest("u.node", "v.node").alias("b")).distinct()
 
 
@@ -196,12 +197,6 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
     side = sets.select("node", F.struct("n_shingles", "bitmap").alias("set"))
 
-    def possible(pairs: DataFrame) -> DataFrame:
-        """Pairs that sizes and bitmaps leave open."""
-        both = pairs.join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b")
-        sides = (F.col(f"{s}.{c}") for s in ("x", "y") for c in ("n_shingles", "bitmap"))
-        return stored(both.where(may_be_similar(*sides, percent)).select("a", "b"))
-
     # Tie every member of a tile to the tile's least one and to the one before it by size. Large tiles
     # are put in order piece by piece, so that no task holds a whole one.
     tiles = tiles_of(sets, percent)
@@ -216,14 +211,16 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         .distinct()
     )
-    tied = stored(similar_pairs(possible(ties), texts, percent))
+    room = may_be_similar(*(F.col(f"{s}.{c}") for s in ("x", "y") for c in ("n_shingles", "bitmap")), percent)
+    ties = ties.join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b").where(room).select("a", "b")
+    tied = stored(similar_pairs(stored(ties), texts, percent))
     group = stored(connected_components(tied))
 
     # A similar pair that is still apart stands in a tile that holds several groups.
     in_group = shared.join(group, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
     mixed_tiles = in_group.groupBy("tile").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     apart = stored(in_group.join(mixed_tiles, "tile", "left_semi").select("node", "component").distinct())
-    links = tied.union(similar_pairs(possible(open_pairs(apart, texts, percent)), texts, percent))
+    links = tied.union(similar_pairs(stored(open_pairs(apart, texts, side, percent)), texts, percent))
 
     component = stored(connected_components(links))
     named = stored(sets.select(*identity, "node").join(component, "node", "left").select(*identity, F.coalesce("component", "node").alias("component")))

@@ -61,6 +61,17 @@ def test_similar_groups(docs, texts, monkeypatch, piece):
     assert len(set(group.values())) < len(texts) - 20
 
 
+def all_open_pairs(docs) -> set[tuple[int, int]]:
+    """Pairs left for an exact comparison when every text is a component of its own."""
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    signed = docs.select("doc_id", jaccard_join.closed_text(F.col("text")).alias("text")).mapInArrow(
+        jaccard_join.signatures, jaccard_join.SIGNATURE.format(id="bigint")
+    )
+    side = signed.select(F.col("doc_id").alias("node"), F.struct("n_shingles", "bitmap").alias("set"))
+    found = jaccard_join.open_pairs(texts.select("node", F.col("node").alias("component")), texts, side, 80)
+    return {tuple(pair) for pair in found.collect()}
+
+
 def test_texts_of_one_template_are_not_all_compared(spark):
     """Three quarters of each text or more are the template; every third has a near copy."""
     rng = random.Random(4)
@@ -73,17 +84,15 @@ def test_texts_of_one_template_are_not_all_compared(spark):
     docs = spark.createDataFrame([(k, " ".join(words)) for k, words in rows.items()], "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()}
     assert got == {k: k - 1000 if k >= 1000 else k for k in rows}
-    groups = docs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    pairs = jaccard_join.open_pairs(groups, docs.withColumnRenamed("doc_id", "node"), 80).collect()
-    assert {(i, 1000 + i) for i in range(0, 60, 3)} <= {tuple(p) for p in pairs} and len(pairs) < 2000
+    pairs = all_open_pairs(docs)
+    assert {(i, 1000 + i) for i in range(0, 60, 3)} <= pairs and len(pairs) < 2000
 
 
 def test_open_pairs_lose_no_similar_pair(docs, texts):
     sets = {k: shingle_set(t) for k, t in texts.items()}
     want = {(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
-    nodes = docs.select(F.col("doc_id").alias("node"), "text").where(F.col("text").rlike("[^ \\n]"))
-    got = jaccard_join.open_pairs(nodes.select("node", F.col("node").alias("component")), nodes, 80).collect()
-    assert len(want) > 30 and want <= {tuple(p) for p in got}
+    got = all_open_pairs(docs.where(F.col("text").rlike("[^ \\n]")))
+    assert len(want) > 30 and want <= got
 
 
 def test_similar_groups_of_no_rows_and_of_missing_ids(spark, docs):
@@ -131,6 +140,20 @@ def test_leaks(spark, texts):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    rows = [(1, "a b c d e f"), (2, "A  B"), (3, "b a"), (4, ""), (5, "x a b"), (6, "c d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b"), (2, "F"), (3, " "), (4, "b c d e"), (5, "a b c d e")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(1, 1), (2, 1), (5, 1), (1, 2), (6, 2), (1, 4), (1, 5)}
+
+
+def test_leaves_of_no_weight_take_nothing_from_their_siblings(spark):
+    leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 1000), ("b", "z", 1000)], "top string, low string, tokens long")
+    got = {r.low: r.allotted for r in mixing.share_out(leaves, ["top", "low"], {"a/y": 0.0}, 400, 1.0).collect()}
+    assert got == pytest.approx({"x": 100, "z": 300})
+
+
 def test_budget_goes_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000)], "top string, low string, tokens long")
     got = {(r.top, r.low): r.allotted for r in mixing.share_out(leaves, ["top", "low"], {}, 400, 1.0).collect()}
@@ -190,6 +213,15 @@ def test_sharding(spark, docs, texts):
     assert (odd.size, odd.text_crc32, odd.grown_shard) == (1, 0, None)
 
 
+def test_copies_of_a_document_are_kept_apart(spark):
+    docs = spark.range(2000).selectExpr("id % 500 as doc_id", "'same' as text")
+    rows = sorted(sharding.place_on_shards(docs).collect(), key=lambda r: (r.shard, r.slot))
+    assert len(rows) == 2000 and [r.slot for r in rows if r.shard == 3] == list(range(sum(r.shard == 3 for r in rows)))
+    assert all(a.doc_id != b.doc_id for a, b in zip(rows, rows[1:]) if a.shard == b.shard)
+    missing = sharding.place_on_shards(docs.selectExpr("cast(null as bigint) as doc_id", "text")).collect()
+    assert sorted(r.slot for r in missing) == list(range(2000)) and len({r.shard for r in missing}) == 1
+
+
 def test_url_filters(spark):
     def day(n: int) -> dt.datetime:
         return dt.datetime(2025, 1, n)
