@@ -17,6 +17,8 @@ REGIONS: Tree = {
 NEW_REGION: Tree = {"annex": {"rack0": {"s8": 1.0}}}
 
 NUMBERING_BITS = 12
+#: Copies of a document that are kept apart in the numbering of a shard.
+COPIES_APART = 16
 
 
 def weight(node: Tree | float) -> float:
@@ -54,8 +56,8 @@ def place_on_shards(docs: DataFrame, tree: Tree = REGIONS, grown: Tree | None =
     """(doc_id, size, text_crc32, shard, slot, grown_shard) for each row of ``docs``.
 
     size is the text's UTF-8 length plus 1 and text_crc32 its checksum, both as of an empty
-    text for NULL. slot numbers the rows of a shard from 0 without gaps. grown_shard is the
-    shard under the tree ``grown``. Rows with the same doc_id, or with a NULL one, share a shard.
+    text for NULL. slot numbers the rows of a shard from 0 without gaps: first every document once,
+    then the second copies of those that have one, and so on. grown_shard is the shard under the tree ``grown``. Rows with the same doc_id, or with a NULL one, share a shard.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
@@ -67,13 +69,15 @@ def place_on_shards(docs: DataFrame, tree: Tree = REGIONS, grown: Tree | None =
         (shard_of(key, grown) if grown else F.lit(None).cast("int")).alias("grown_shard"),
         F.shiftrightunsigned(F.xxhash64(key), 64 - NUMBERING_BITS).alias("part"),
     )
+    copy = F.row_number().over(Window.partitionBy("shard", "part", "doc_id").orderBy("text_crc32", "size"))
+    placed = placed.withColumn("copy", F.least(copy, F.lit(COPIES_APART)))
     # Number within small parts of a shard, then add the rows of the parts before.
-    part = Window.partitionBy("shard", "part")
-    ahead = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("shard", "part").count().select(
-        "shard", "part", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("offset")
+    part = Window.partitionBy("shard", "copy", "part")
+    ahead = Window.partitionBy("shard").orderBy("copy", "part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("shard", "copy", "part").count().select(
+        "shard", "copy", "part", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("offset")
     )
     numbered = placed.withColumn("nth", F.row_number().over(part.orderBy("doc_id", "text_crc32", "size")))
-    return numbered.join(offsets, ["shard", "part"]).select(
+    return numbered.join(offsets, ["shard", "copy", "part"]).select(
         "doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("nth") - 1).alias("slot"), "grown_shard"
     )
