@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tarmac.llm.text import SPAN_TYPE, count_kind, let, matches, spans_text
+from tarmac.llm.text import SPAN_TYPE, apart_from, count_kind, let, matches, spans_text, texts_before
 
 # Possessive quantifiers and look-behinds keep long runs linear; they match what the plain
 # patterns match, since a run that fails from its start fails from every later point too.
@@ -12,11 +14,38 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"
 NUMBER = r"(?<![0-9.+-])[0-9]{2,5}[\x20/-]?[0-9]{2,5}(?:[\x20/-]?[0-9]{2,5})?(?![0-9.-])"
 
+# Characters of an international account number, by the country code it starts with (ISO 13616).
+IBAN_LENGTHS = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 "
+    "EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 "
+    "KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 "
+    "PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 "
+    "VA22 VG24 XK20 YE30"
+)
+
+
+def iban_pattern(lengths: str) -> str:
+    """Account numbers as long as their country code says, written in one piece or in groups of four."""
+    countries = defaultdict(list)
+    for entry in lengths.split():
+        countries[int(entry[2:])].append(entry[:2])
+
+    def shape(length: int) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{'|'.join(countries[length])})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(map(shape, sorted(countries)))})\b"
+
+
+IBAN = iban_pattern(IBAN_LENGTHS)
+
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
 
+NUMBER_LEAST = 4  # characters of the shortest match of NUMBER
+
 # Words that make a bare number likely to be a phone, account or identity number.
 CONTEXT = (
     r"(?i)\b(?:phone|tel|mobile|fax|call|account|iban|passport|ssn|telefon|handy|konto|ausweis"
@@ -64,11 +93,6 @@ def n_digits(span: Column) -> Column:
     return F.length(digits(span["value"]))
 
 
-def apart_from(spans: Column, others: Column) -> Column:
-    """Those of ``spans`` that overlap none of ``others``."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
-
-
 def base_spans(text: Column) -> Column:
     """E-mail addresses, IP addresses, card numbers and phone numbers that pass their checks."""
     none = F.array().cast(SPAN_TYPE)
@@ -84,13 +108,13 @@ def base_spans(text: Column) -> Column:
 def scored_numbers(text: Column, threshold: float) -> Column:
     """Bare numbers of 7 to 12 digits whose score, given by the words shortly before them, is high enough."""
 
-    def score(span: Column) -> Column:
-        start = span["start"].cast("int")
-        before = F.substring(text, F.greatest(start - CONTEXT_REACH + 1, F.lit(1)), F.least(start, F.lit(CONTEXT_REACH)))
-        return F.when(before.rlike(CONTEXT), 0.8).otherwise(0.3)
+    def scored(found: Column) -> Column:
+        before = texts_before(text, NUMBER, CONTEXT_REACH, NUMBER_LEAST)
+        scores = F.transform(before, lambda b: F.when(b.rlike(CONTEXT), 0.8).otherwise(0.3))
+        return let(scores, lambda s: F.filter(found, lambda x, i: n_digits(x).between(7, 12) & (F.get(s, i) >= threshold)))
 
-    found = F.when(text.rlike(CONTEXT), matches(text, NUMBER, "number", 5)).otherwise(F.array().cast(SPAN_TYPE))
-    return F.filter(found, lambda s: n_digits(s).between(7, 12) & (score(s) >= threshold))
+    none = F.array().cast(SPAN_TYPE)
+    return F.when(text.rlike(CONTEXT), let(matches(text, NUMBER, "number", 5), scored)).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -40,33 +40,29 @@ def weak_spans(text: Column) -> Column:
 def link_parts(parts: DataFrame, reach: int) -> DataFrame:
     """(text_key, linked): weak spans that belong to a credential, per text.
 
-    ``parts`` has one span per row. Every identifier (a name or an access key id) opens a scope
-    that reaches ``reach`` characters to either side. When a secret starts in the scope, the
-    identifier and the weak spans in it are linked. Scopes meet spans by an interval join on
-    blocks of ``reach`` characters.
+    ``parts`` has one span per row. Every identifier (a name or an access key id) and every endpoint
+    opens a scope that reaches ``reach`` characters to either side. When a secret that is no part of
+    the opening span itself starts in the scope, the opening span and the weak spans in it are linked.
+    Scopes meet spans by an interval join on blocks of ``reach`` characters.
     """
 
     def block(position: Column) -> Column:
         return F.floor(position / reach)
 
     kind = F.col("span.kind")
-    scopes = parts.where(kind.isin("identifier", "access")).select(
+    scopes = parts.where(kind.isin("identifier", "access", "endpoint")).select(
         "text_key",
-        F.col("span").alias("identifier"),
+        F.col("span").alias("opener"),
         F.explode(F.sequence(block(F.col("span.start") - reach), block(F.col("span.end") + reach))).alias("block"),
     )
     others = parts.where(~kind.isin("identifier", "access")).withColumn("block", block(F.col("span.start")))
-    inside = F.col("span.start").between(F.col("identifier.start") - reach, F.col("identifier.end") + reach)
+    inside = F.col("span.start").between(F.col("opener.start") - reach, F.col("opener.end") + reach)
+    apart = (F.col("span.start") >= F.col("opener.end")) | (F.col("span.end") <= F.col("opener.start"))
+    secret = kind.isin("assign", "hex", "opaque") & (apart | (F.col("opener.kind") != "endpoint"))
     met = scopes.join(others, ["text_key", "block"]).where(inside)
-    scoped = met.groupBy("text_key", "identifier").agg(
-        F.max(kind.isin("assign", "hex", "opaque")).alias("has_secret"), F.collect_set("span").alias("spans")
-    )
-    linked = scoped.where("has_secret").select(
-        "text_key", F.explode(F.concat("spans", F.array("identifier"))).alias("span")
-    )
-    return (
-        linked.where(~kind.isin(*KINDS)).groupBy("text_key").agg(F.collect_set("span").alias("linked"))
-    )
+    scoped = met.groupBy("text_key", "opener").agg(F.max(secret).alias("has_secret"), F.collect_set("span").alias("spans"))
+    linked = scoped.where("has_secret").select("text_key", F.explode(F.concat("spans", F.array("opener"))).alias("span"))
+    return linked.where(~kind.isin(*KINDS)).groupBy("text_key").agg(F.collect_set("span").alias("linked"))
 
 
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:

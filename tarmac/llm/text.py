@@ -39,8 +39,11 @@ def running_totals(values: Column, block: int = 256) -> Column:
             ),
         )
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(block))
-    return let(F.transform(starts, lambda s: totals(F.slice(values, s, block))), over_blocks)
+    def in_blocks(xs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(xs), F.lit(1)), F.lit(block))
+        return F.transform(starts, lambda s: totals(F.slice(xs, s, block)))
+
+    return let(let(values, in_blocks), over_blocks)
 
 
 def matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
@@ -74,6 +77,61 @@ def matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
     )
 
 
+def texts_before(text: Column, pattern: str, reach: int, least: int) -> Column:
+    """The ``reach`` characters before each match of ``pattern``, or fewer at the start of the text.
+
+    Matches are at least ``least`` characters long. Each part of the text is read once, so the time
+    is linear in its length, which a ``substring`` per match would not be.
+    """
+    within = -(-reach // least)  # earlier matches that can lie within reach
+
+    def joined(tails: Column, found: Column) -> Column:
+        parts = F.zip_with(F.slice(tails, F.lit(1), F.size(found)), found, lambda gap, value: F.concat(gap, value))
+        return let(
+            parts,
+            lambda p: F.transform(
+                found,
+                lambda _, i: F.right(
+                    F.concat(
+                        F.array_join(F.slice(p, F.greatest(i - within, F.lit(0)) + 1, F.least(i, F.lit(within))), ""),
+                        F.get(tails, i),
+                    ),
+                    F.lit(reach),
+                ),
+            ),
+        )
+
+    tails = F.transform(F.split(text, pattern), lambda gap: F.right(gap, F.lit(reach)))
+    return let(tails, lambda t: let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: joined(t, found)))
+
+
+def count_below(ascending: Column, bound: Column) -> Column:
+    """How many values of an ascending array are less than ``bound``, by binary search."""
+    steps = F.array(*(F.lit(1 << k) for k in range(27, -1, -1)))
+    return F.aggregate(
+        steps, F.lit(0), lambda found, step: F.when(F.get(ascending, found + step - 1) < bound, found + step).otherwise(found)
+    )
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``.
+
+    A span overlaps as many others as start before its end, less those that end before it starts.
+    """
+
+    def apart(xs: Column, starts: Column, ends: Column) -> Column:
+        return F.filter(xs, lambda s: count_below(starts, s["end"]) == count_below(ends, s["start"] + 1))
+
+    def compared(both: Column) -> Column:
+        xs, ys = both["spans"], both["others"]
+        sides = F.struct(F.sort_array(ys["start"]).alias("starts"), F.sort_array(ys["end"]).alias("ends"))
+        return F.when((F.size(xs) == 0) | (F.size(ys) == 0), xs).otherwise(
+            let(sides, lambda side: apart(xs, side["starts"], side["ends"]))
+        )
+
+    return let(F.struct(spans.alias("spans"), others.alias("others")), compared)
+
+
 def spans_text(spans: Column) -> Column:
     """``kind:start:end`` of each span by start, then rank, joined by commas."""
     return F.array_join(

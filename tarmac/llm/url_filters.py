@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 URL_PARTS = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)(?::[0-9]*)?([^?#]*)"
 
 
+def without_root_dot(name: Column) -> Column:
+    """A host, or a host with a path, without the dot that may end a host's full name."""
+    return F.regexp_replace(name, r"^([^/]*[^/.])\.(?=/|$)", "$1")
+
+
 def listed_names(url: Column) -> Column:
     """Everything an entry may name to match a URL: its host, parent domains, and the host with leading path parts."""
-    host = F.lower(F.regexp_extract(url, URL_PARTS, 1))
+    host = without_root_dot(F.lower(F.regexp_extract(url, URL_PARTS, 1)))
     labels, path = F.split(host, r"\."), F.array_remove(F.split(F.regexp_extract(url, URL_PARTS, 2), "/"), "")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     folders = F.transform(path, lambda _, i: F.concat_ws("/", host, F.array_join(F.slice(path, F.lit(1), i + 1), "/")))
@@ -24,7 +29,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     time. Changes with a NULL in any of these columns are left out.
     """
     order = Window.partitionBy("list_name", "name").orderBy("changed_at", "action")
-    dated = changes.select("list_name", F.lower("name").alias("name"), "action", "changed_at").dropna()
+    dated = changes.select("list_name", without_root_dot(F.lower("name")).alias("name"), "action", "changed_at").dropna()
     return (
         dated.withColumn("valid_to", F.lead("changed_at").over(order))
         .where((F.col("action") == "add") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("changed_at"))))

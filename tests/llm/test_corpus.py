@@ -229,16 +229,28 @@ def test_url_filters(spark):
     captures = [
         (1, "http://a.bad.example/x", day(5)), (2, "http://a.bad.example/x", day(15)), (3, "HTTPS://Bad.Example:80/p/q?z", day(10)),
         (4, "http://notbad.example/", day(5)), (5, None, day(5)), (6, "http://ok.example/ads/1", day(5)), (7, "no url", None),
+        (8, "http://bad.example./x", day(5)), (9, "http://dotted.example", day(5)),
     ]
     changes = [
         ("spam", "bad.example", "add", day(2)), ("spam", "bad.example", "remove", day(10)),
         ("ads", "ok.example/ads", "add", day(5)), ("late", "bad.example", "add", day(10)), (None, "notbad.example", "add", day(1)),
+        ("spam", "dotted.example.", "add", day(1)),
     ]
     got = url_filters.filter_captures(
         spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
         spark.createDataFrame(changes, "list_name string, name string, action string, changed_at timestamp"),
     )
-    assert {r.page_id: r.lists for r in got.collect()} == {1: ["spam"], 2: ["late"], 3: ["late"], 4: [], 5: [], 6: ["ads"], 7: []}
+    assert {r.page_id: r.lists for r in got.collect()} == {1: ["spam"], 2: ["late"], 3: ["late"], 4: [], 5: [], 6: ["ads"], 7: [], 8: ["spam"], 9: ["spam"]}
+
+
+def test_url_filters_on_repeated_and_missing_rows(spark):
+    """Repeated captures keep their rows, further columns do no harm, and either table may be empty."""
+    at = dt.datetime(2025, 1, 5)
+    captures = spark.createDataFrame([(1, "http://bad.example/", at, "x", 1)] * 2, "page_id long, url string, fetched_at timestamp, name string, lists int")
+    changes = spark.createDataFrame([("spam", "bad.example", "add", at, "u")] * 2, "list_name string, name string, action string, changed_at timestamp, url string")
+    assert [r.lists for r in url_filters.filter_captures(captures, changes).collect()] == [["spam"]] * 2
+    assert [r.blocked for r in url_filters.filter_captures(captures, changes.limit(0)).collect()] == [False] * 2
+    assert url_filters.filter_captures(captures.limit(0), changes).count() == 0
 
 
 def test_known_language_without_labels(spark):
