@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tarmac.llm.store import stored
 from tarmac.llm.text import let, words
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish, which also tell unlabelled texts apart.
 COMMON_WORDS = (
     "the of and to in is that for it was with on "
     "der die und den von zu mit ist nicht ein das im "
@@ -17,7 +17,7 @@ COMMON_WORDS = (
     "el los las y en del se con su al lo por"
 )
 COMMON = tuple(COMMON_WORDS.split())
-PER_LANGUAGE = 12  # of them
+PER_LANGUAGE = 12  # of them, and of those learned from the texts
 
 # Characters by class: what stands outside all of them (other scripts' signs, controls) is the rest.
 CLASSES = {
@@ -97,13 +97,29 @@ def class_counts(text: Column, classes: Sequence[str]) -> Column:
     )
 
 
-def common_word_counts(w: Column) -> Column:
+def learned_words(docs: DataFrame) -> list[str]:
+    """The most common words of each labelled language that COMMON doesn't cover.
+
+    These are the PER_LANGUAGE words that most of its texts hold. COMMON covers a language when it
+    has at least half of them. Only these few words of each language come to the driver.
+    """
+    held = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    counted = held.where(F.col("word").rlike(r"^\p{L}+$")).groupBy("lang", "word").agg(F.count("*").alias("texts"))
+    most = Window.partitionBy("lang").orderBy(F.desc("texts"), "word")
+    top = counted.withColumn("place", F.row_number().over(most)).where(F.col("place") <= PER_LANGUAGE)
+    usual = top.groupBy("lang").agg(F.collect_list("word").alias("usual")).collect()
+    further = [set(row.usual) - set(COMMON) for row in usual if 2 * len(set(row.usual) & set(COMMON)) < len(row.usual)]
+    return sorted(set().union(*further))
+
+
+def common_word_counts(w: Column, common: Sequence[str]) -> Column:
     """Occurrences of each common word, then of all other words."""
-    listed = F.concat(F.lit(" "), F.array_join(F.filter(w, lambda x: x.isin(*COMMON)), "  "), F.lit(" "))
+    listed = F.concat(F.lit(" "), F.array_join(F.filter(w, lambda x: x.isin(*common)), "  "), F.lit(" "))
+    spaced = F.lit([f" {x} " for x in common])
     counts = let(
         listed,
-        lambda s: F.array(
-            *((F.octet_length(s) - F.octet_length(F.replace(s, F.lit(f" {x} "), F.lit("")))) / (len(x) + 2) for x in COMMON)
+        lambda s: F.transform(
+            spaced, lambda x: (F.octet_length(s) - F.octet_length(F.replace(s, x, F.lit("")))) / F.octet_length(x)
         ),
     )
     return let(counts, lambda c: F.concat(c, F.array(F.size(w) - total(c, "double"))))
@@ -128,8 +144,11 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total(terms, "double") / 2, F.lit(0.0)))
 
 
-def text_figures(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, lang, the counts behind the rules, and both histograms."""
+def text_figures(docs: DataFrame, common: Sequence[str]) -> DataFrame:
+    """Per row of ``docs``: doc_id, lang, the counts behind the rules, and both histograms.
+
+    ``common`` has the words of the second histogram; it starts with COMMON.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select("doc_id", "lang", text.alias("text"), words(text).alias("w"))
     return split.select(
@@ -141,7 +160,7 @@ def text_figures(docs: DataFrame) -> DataFrame:
         duplicate_lines(F.col("text")).cast("bigint").alias("n_dup_lines"),
         repeated_window_words(F.col("w")).alias("n_repeat_words"),
         shares(class_counts(F.col("text"), tuple(CLASSES.values())).cast("array<double>")).alias("class_shares"),
-        shares(common_word_counts(F.col("w"))).alias("word_shares"),
+        shares(common_word_counts(F.col("w"), common)).alias("word_shares"),
     )
 
 
@@ -154,7 +173,7 @@ def likely_language(word_shares: Column) -> Column:
     return let(F.greatest(*parts), lambda most: F.when(most["share"] > 0, most["place"]))
 
 
-def language_references(figures: DataFrame) -> DataFrame:
+def language_references(figures: DataFrame, n_common: int) -> DataFrame:
     """(lang, references): the usual shares of each language, and for a NULL language those of all.
 
     Without any labelled text, texts are grouped by the language whose common words they have most
@@ -168,7 +187,7 @@ def language_references(figures: DataFrame) -> DataFrame:
     usual = stored(
         figures.groupBy("lang", group.alias("likely")).agg(
             shares(summed("class_shares", len(CLASSES) + 1)).alias("classes"),
-            shares(summed("word_shares", len(COMMON) + 1)).alias("words"),
+            shares(summed("word_shares", n_common + 1)).alias("words"),
         )
     )
     reference = F.struct("classes", "words")
@@ -184,12 +203,13 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_distance: float = 0.
 
     Base rules: at least ``min_words`` words, and at most half of them in repeated 3-word
     windows. What passes is compared with all texts of its language: by character classes, and by
-    common words. Where the two distances from the language's shares add up to more than
-    ``max_distance``, it isn't kept. A text whose language is NULL is compared with every language and
-    judged by the nearest. NULL texts count as empty. One row per input row, repeated rows included.
+    common words (COMMON, and those learned for further languages). Where the two distances from the
+    language's shares add up to more than ``max_distance``, it isn't kept. A text whose language is
+    NULL is compared with every language and judged by the nearest. NULL texts count as empty. One row per input row, repeated rows included.
     """
-    figures = stored(text_figures(docs))
-    references = stored(language_references(figures.where(F.col("n_words") >= min_words))).withColumnRenamed("lang", "of")
+    common = [*COMMON, *learned_words(docs)]
+    figures = stored(text_figures(docs, common))
+    references = stored(language_references(figures.where(F.col("n_words") >= min_words), len(common))).withColumnRenamed("lang", "of")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
     def distances(reference: Column) -> Column:
