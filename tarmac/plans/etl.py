@@ -75,7 +75,7 @@ def run_curation(layouts: Sequence[DataFrame], output_path: str) -> CurationRepo
     raw = raw_source.union_by_name(layouts)
     fact, obs = cleanse.curate_observed(raw)
     lake.write_curated(fact, output_path)
-    m_raw, m_fill, m_enriched, m_dedup = (observed(obs[k]) for k in ("raw", "fill", "enriched", "dedup"))
+    m_raw, m_fill, m_filled, m_dedup = (observed(obs[k]) for k in ("raw", "fill", "filled", "dedup"))
     report = CurationReport(
         raw_rows=int(m_raw.get("raw_rows", 0)),
         raw_columns=len(distinct_raw_columns(layouts)),
@@ -83,8 +83,8 @@ def run_curation(layouts: Sequence[DataFrame], output_path: str) -> CurationRepo
         enriched_columns=len(RAW_COLUMNS) + 1 + len(_DERIVED),
         final_columns=len(CURATED_COLUMNS),
         carrier_delay_null_before=int(m_fill.get("null_before", 0)),
-        carrier_delay_null_after=int(m_enriched.get("null_after", 0)),
-        rows_before_dedup=int(m_enriched.get("rows_before", 0)),
+        carrier_delay_null_after=int(m_filled.get("null_after", 0)),
+        rows_before_dedup=int(m_filled.get("rows_before", 0)),
         rows_after_dedup=int(m_dedup.get("rows_after", 0)),
     )
     log.info("curation of %s finished: %s", output_path, report.as_dict())

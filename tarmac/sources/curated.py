@@ -1,10 +1,8 @@
 """The curated lake: Parquet partitioned by ``year`` and ``month``.
 
-Writing uses a ``rebalance`` on the partition columns: Spark shuffles rows by
-(year, month) and adaptive execution then splits any oversized month into
-several tasks and merges small ones, so each task writes a few files of about
-the advisory size to one or two partitions.  A busy month never becomes one
-giant task, and a small month never becomes thousands of tiny files.
+Curated rows come from ``cleanse.curate`` dealt out by month and slices of a month, so each
+task writes a few files, a busy month is written by several tasks, and no shuffle is needed.
+Within a file, flights of a carrier and day stand together, which makes the files smaller.
 """
 
 from __future__ import annotations
@@ -13,16 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import CURATED_SCHEMA, PARTITION_COLUMNS
+from tarmac.workspace import compiled_methods
 
 
 def write_curated(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Replace (or append to) the curated Parquet dataset at ``path``."""
-    (
-        fact.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode(mode)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    with compiled_methods(fact.sparkSession):
+        rows = fact.sortWithinPartitions(*PARTITION_COLUMNS, "carrier_code", "flight_date", "origin", "dest")
+        rows.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def overwrite_partitions(fact: DataFrame, path: str) -> None:

@@ -167,6 +167,19 @@ def test_fill_then_dedup_merges_null_and_zero(spark):
     assert cleanse.curate(df).count() == 1
 
 
+def test_lines_that_differ_in_no_curated_column_are_one_flight(spark):
+    """Of the status indicators only 1 counts; the texts are made up for the test."""
+    from tarmac.schema import RAW_COLUMNS
+
+    lines = [("0", "2023-01-05x"), ("2", "n/a"), (None, None), ("1", "n/a"), ("1.0", None), ("0", "2023-01-05")]
+    rows = [tuple({"cancelled": c, "flightdate": d, "origin": "ATL"}.get(name) for name in RAW_COLUMNS) for c, d in lines]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    got = cleanse.curate(df).select("is_cancelled", "delay_category", F.col("flight_date").cast("string")).collect()
+    assert sorted(map(str, map(tuple, got))) == [
+        "(False, 'Unknown', '2023-01-05')", "(False, 'Unknown', None)", "(True, 'Cancelled', None)",
+    ]
+
+
 def test_monday_first_week_labels(spark):
     df = spark.createDataFrame([(1,), (6,), (7,), (None,)], "dow int")
     out = df.select(derive.day_name("dow", "monday"), derive.is_weekend("dow", "monday")).collect()

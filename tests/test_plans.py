@@ -53,6 +53,11 @@ def test_curation_is_one_dedup_shuffle(spark, small):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_curation_deals_out_rows_by_month(spark, small):
+    """So the partitioned write needs no shuffle of its own."""
+    assert "Exchange hashpartitioning(year#" in _plan(cleanse.curate(raw_source.read_raw_by_name(spark, small)))
+
+
 def test_curated_lake_is_written_once_per_session(spark, small):
     assert etl.curated_lake(spark, small) == etl.curated_lake(spark, small)
 
