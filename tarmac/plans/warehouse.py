@@ -27,9 +27,12 @@ from tarmac.operators.dimensions import DIMENSION_KEYS
 from tarmac.operators.kpis import KPI_TABLES
 from tarmac.sources import catalog
 from tarmac.sources.catalog import DEFAULT_BUCKETS, DEFAULT_DATABASE, FACT_TABLE, qualified
+from tarmac.workspace import compiled_methods, session_setting
 
 WAREHOUSE_TABLES = (FACT_TABLE, "dim_date", "dim_carrier", "dim_airport", *KPI_TABLES)
 FIRST_LOAD = 1
+# Curated Parquet that one task reads and sorts into the fact's buckets: under a million flights.
+SORTED_BYTES = "24m"
 
 
 def backfill_year_month(fact: DataFrame) -> DataFrame:
@@ -38,14 +41,9 @@ def backfill_year_month(fact: DataFrame) -> DataFrame:
 
 
 def fact_rows(curated: DataFrame, load: int) -> DataFrame:
-    """Curated rows as the fact stores them, rebalanced by carrier.
-
-    Each write task then holds one carrier's rows (large carriers are split over several tasks by
-    adaptive execution), so the bucketed write produces few, well-sized files.
-    """
+    """Curated rows as the fact stores them."""
     # The fingerprint covers the feed's own year and month, by which curated rows may differ.
-    rows = backfill_year_month(with_row_key(curated)).withColumn("load", F.lit(load))
-    return rows.hint("rebalance", "carrier_code")
+    return backfill_year_month(with_row_key(curated)).withColumn("load", F.lit(load))
 
 
 def load_fact(
@@ -55,10 +53,18 @@ def load_fact(
     location: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Load curated rows into the fact table by column name, replacing earlier contents."""
+    """Load curated rows into the fact table by column name, replacing earlier contents.
+
+    Each task puts the rows it reads into the buckets itself, so no row is shuffled. It reads so few
+    that it can sort them in memory.
+    """
     catalog.create_star_schema(spark, database, location, buckets)
     catalog.set_finished_load(spark, database, 0)
-    catalog.overwrite_by_name(fact_rows(curated, FIRST_LOAD), spark, database, FACT_TABLE)
+    large = session_setting(spark, "spark.sql.files.maxPartitionBytes", SORTED_BYTES)
+    # Small files are read together, or each task would add as many small files to the buckets.
+    small = session_setting(spark, "spark.sql.files.openCostInBytes", "64k")
+    with compiled_methods(spark), large, small:
+        catalog.overwrite_by_name(fact_rows(curated, FIRST_LOAD), spark, database, FACT_TABLE)
     return spark.table(qualified(database, FACT_TABLE))
 
 

@@ -8,14 +8,14 @@ airport filters skip row groups by their min/max statistics.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import CURATED_FIELDS, DIM_AIRPORT_DDL, DIM_CARRIER_DDL, DIM_DATE_DDL, ddl_of
-from tarmac.workspace import new_location
+from tarmac.workspace import new_location, session_setting
 
 DEFAULT_DATABASE = "analytics"
 FACT_TABLE = "fact_flights"
@@ -34,8 +34,7 @@ ROW_KEY_FIELDS = (("row_key", "bigint"), ("row_check", "bigint"))
 DIMENSION_DDL = {"dim_date": DIM_DATE_DDL, "dim_carrier": DIM_CARRIER_DDL, "dim_airport": DIM_AIRPORT_DDL}
 
 
-@contextmanager
-def file_split_reads(spark: SparkSession) -> Iterator[None]:
+def file_split_reads(spark: SparkSession) -> AbstractContextManager[None]:
     """Plan the actions run inside with bucketed tables read in ordinary file splits.
 
     An aggregate keyed by the bucket column (or by keys that include it) is
@@ -44,13 +43,7 @@ def file_split_reads(spark: SparkSession) -> Iterator[None]:
     task.  Read in splits, the aggregate combines map-side first and shuffles
     only partial rows.  The session setting is restored on leaving.
     """
-    key = "spark.sql.sources.bucketing.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return session_setting(spark, "spark.sql.sources.bucketing.enabled", "false")
 
 
 def qualified(database: str, table: str) -> str:

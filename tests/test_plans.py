@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import etl, jobs
+from tarmac.plans import etl, jobs, warehouse
 from tarmac.sources import raw as raw_source
 from tarmac.operators import cleanse, kpis
 
@@ -58,6 +58,10 @@ def test_curation_deals_out_rows_by_month(spark, small):
     assert "Exchange hashpartitioning(year#" in _plan(cleanse.curate(raw_source.read_raw_by_name(spark, small)))
 
 
+def test_fact_is_loaded_without_a_shuffle(spark, small):
+    assert "Exchange" not in _plan(warehouse.fact_rows(etl.curated_fact(spark, small), warehouse.FIRST_LOAD))
+
+
 def test_curated_lake_is_written_once_per_session(spark, small):
     assert etl.curated_lake(spark, small) == etl.curated_lake(spark, small)
 
