@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tarmac.plans import quarantine, revisions
+from tarmac.plans.scan_cost import logged_events
 from tarmac.schema import RAW_COLUMNS
 from tarmac.streaming import deliveries
 
@@ -33,6 +34,13 @@ def test_faulty_rows_are_set_apart(spark, scratch_dir):
     assert quarantine.quarantined_rows(empty).count() == 0
 
 
+def test_validated_rows_are_stored_without_sorting_them(spark, scratch_dir):
+    with logged_events(spark) as log:
+        quarantine.store_validated(spark, {"feed": raw_rows(spark, {"origin": "JFK"})}, scratch_dir)
+    plans = spark.read.text(log).where("value LIKE '%sparkPlanInfo%'")
+    assert plans.count() > 0 and plans.where(F.col("value").contains('"nodeName":"Sort"')).count() == 0
+
+
 def test_merging_revisions_in_any_order_and_again(spark, scratch_dir):
     def line(number, day, delay, month="1"):
         return ("2023", month, "5", "AA", number, "JFK", "LAX", DAY + dt.timedelta(days=day), "N1", delay, delay, "0", None, "0")
