@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import CURATED_SCHEMA, PARTITION_COLUMNS
-from tarmac.workspace import compiled_methods
+from tarmac.workspace import compiled_methods, small_tasks
 
 
 def write_curated(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Replace (or append to) the curated Parquet dataset at ``path``."""
-    with compiled_methods(fact.sparkSession):
+    with compiled_methods(fact.sparkSession), small_tasks(fact.sparkSession):
         rows = fact.sortWithinPartitions(*PARTITION_COLUMNS, "carrier_code", "flight_date", "origin", "dest")
         rows.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path)
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from math import ceil
+
 import pytest
 
+from tarmac.functions import dealing
 from tarmac.plans import etl, jobs, warehouse
 from tarmac.sources import raw as raw_source
 from tarmac.operators import cleanse, kpis
@@ -58,6 +62,13 @@ def test_curation_deals_out_rows_by_month(spark, small):
     assert "Exchange hashpartitioning(year#" in _plan(cleanse.curate(raw_source.read_raw_by_name(spark, small)))
 
 
+def test_tasks_of_the_curation_grow_in_number_not_in_size(spark, small, monkeypatch):
+    raw = raw_source.read_raw_by_name(spark, small)
+    monkeypatch.setattr(dealing, "FLIGHTS_PER_TASK", 1000)
+    tasks = int(re.search(r"Exchange hashpartitioning\(year#.*?, (\d+)\)", _plan(cleanse.curate(raw)))[1])
+    assert tasks == ceil(raw.count() / 1000) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_fact_is_loaded_without_a_shuffle(spark, small):
     assert "Exchange" not in _plan(warehouse.fact_rows(etl.curated_fact(spark, small), warehouse.FIRST_LOAD))
 
