@@ -56,6 +56,19 @@ def test_merging_revisions_in_any_order_and_again(spark, scratch_dir):
     assert {r.month for r in merged.collect()} == {"1", "01"}
 
 
+def test_whole_lines_are_shuffled_once(spark, scratch_dir):
+    """By month, in which they are also written; of stored lines only fingerprints are shuffled."""
+    line = spark.createDataFrame([("2023", "1", "5", "AA", "1", "JFK", "LAX", DAY, "N1", "5", "5", "0", None, "0")], LINE)
+    with logged_events(spark) as log:
+        revisions.merge_delivery(spark, line, scratch_dir)
+    plans = spark.read.text(log).where("value LIKE '%sparkPlanInfo%'")
+    assert plans.count() > 0 and plans.where(F.col("value").contains("REBALANCE_PARTITIONS")).count() == 0
+    fresh = line.withColumn(revisions.FEED_MONTH, F.concat("year", "month"))
+    with revisions.dealt_alike(spark):
+        plan = revisions.new_lines(fresh, fresh)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(feed_month") == 2
+
+
 def test_daily_kpis_of_no_rows_and_of_the_last_month_of_the_calendar(spark, scratch_dir):
     names = spark.createDataFrame([("AA", "American")], "carrier_code string, carrier_name string")
     last = {"flightdate": "9999-12-31", "year": "9999", "month": "12", "reporting_airline": "AA", "origin": "JFK", "dest": "LAX"}
