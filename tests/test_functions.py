@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions import derive
-from tarmac.functions.parse import parse_date, parse_integer, parse_number
+from tarmac.functions.parse import integer_sql, parse_date, parse_integer, parse_number
 from tarmac.functions.ratios import exact_ratio
 from tarmac.operators import cleanse
 
@@ -117,6 +117,31 @@ def test_bigint_keeps_all_digits(spark):
     assert [r[0] for r in df.select(parse_integer("s", "bigint")).collect()] == [9223372036854775807, None]
 
 
+def test_long_and_short_integers_agree(spark):
+    """Text of 15 characters is read as a double, longer text as a decimal."""
+    texts = ["2147483647.9999", "2147483647.99999", "2147483648.0000", "2147483648.00000", "-0.999999999999", "99999999999999.9", "123456789012345.9"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [tuple(r) for r in df.select(parse_integer("s"), parse_integer("s", "bigint")).collect()]
+    assert got == [
+        (2147483647, 2147483647), (2147483647, 2147483647), (None, 2147483648), (None, 2147483648), (0, 0),
+        (None, 99999999999999), (None, 123456789012345),
+    ]
+
+
+def test_dates_of_ten_characters(spark):
+    """Forms that a plain cast would take or that only look like dates; made up for the test."""
+    texts = ["2023-01-5 ", "2023-01-5T", " 2023-1-05", "10/12/2023", "+202-01-01", "2023- 1-05", "0001-01-01", "9999-12-31"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_date("s").cast("string")).collect()]
+    assert got == [None] * 6 + ["0001-01-01", "9999-12-31"]
+
+
+def test_short_integers_are_not_read_as_decimals():
+    """Reading a decimal takes several times longer than reading a double."""
+    short, long = integer_sql("s").split(" ELSE ")
+    assert "length(`s`)" in short and "DECIMAL" not in short and "DECIMAL" in long
+
+
 def test_dates_only_iso(spark):
     df = spark.createDataFrame([("2023-01-05",), ("1/5/2023",), ("2023-1-5",), ("2023-02-30",), (" 2023-01-05",)], "s string")
     got = [r[0] for r in df.select(parse_date("s")).collect()]
