@@ -15,6 +15,7 @@ from tarmac.plans import etl, jobs
 from tarmac.sources import curated as lake
 from tarmac.sources import raw as raw_source
 from tarmac.streaming import deliveries
+from tarmac.workspace import session_setting
 
 
 @pytest.fixture()
@@ -114,3 +115,15 @@ def test_batches_append_what_the_table_lacks(spark, odd, scratch_dir, marked):
         assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
     plan = deliveries.stored_keys(spark, path, [(2023, 1)])._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<row_key:bigint,row_check:bigint>" in plan and "IsNull(row_key)" in plan
+
+
+def test_appending_to_a_large_table_never_shuffles_whole_rows(spark, odd, scratch_dir, monkeypatch):
+    """Sizes that Spark estimates don't matter: only few rows of a batch are stored already."""
+    raw = raw_source.read_raw_by_name(spark, odd, extra=deliveries.DELIVERY_COLUMNS)
+    deliveries.ensure_table(spark, scratch_dir)
+    plans = []
+    monkeypatch.setattr(lake, "write_curated", lambda fact, *_, **__: plans.append(fact._jdf.queryExecution().executedPlan().toString()))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        deliveries.append_new_rows(spark, raw, scratch_dir)
+    joins = [line for line in plans[0].splitlines() if "LeftAnti" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
