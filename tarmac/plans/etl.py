@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from tarmac.operators import cleanse
 from tarmac.sources import curated as lake
 from tarmac.sources import raw as raw_source
-from tarmac.sources.csv_feed import read_csv_feed
+from tarmac.sources.csv_feed import file_layouts, read_csv_feed
 from tarmac.schema import CURATED_COLUMNS, RAW_COLUMNS
 from tarmac.workspace import new_location
 
@@ -70,10 +70,13 @@ def observed(observation: Observation) -> dict[str, int]:
         return {}
 
 
-def run_curation(layouts: Sequence[DataFrame], output_path: str) -> CurationReport:
-    """Curate the raw layouts into ``output_path`` (replacing it) and report the audit counts."""
+def run_curation(layouts: Sequence[DataFrame], output_path: str, rows: int | None = None) -> CurationReport:
+    """Curate the raw layouts into ``output_path`` (replacing it) and report the audit counts.
+
+    ``rows`` is about their number of rows; without it they are counted first.
+    """
     raw = raw_source.union_by_name(layouts)
-    fact, obs = cleanse.curate_observed(raw)
+    fact, obs = cleanse.curate_observed(raw, rows)
     lake.write_curated(fact, output_path)
     m_raw, m_fill, m_filled, m_dedup = (observed(obs[k]) for k in ("raw", "fill", "filled", "dedup"))
     report = CurationReport(
@@ -98,7 +101,8 @@ def run_curation_job(spark: SparkSession, data_dir: str, output_path: str) -> Cu
 
 def curate_csv_files(spark: SparkSession, input_path: str, output_path: str) -> CurationReport:
     """The ETL from folders of raw CSV files, whatever their column orders, to an output location."""
-    return run_curation([read_csv_feed(spark, input_path)], output_path)
+    found = file_layouts(spark, input_path)
+    return run_curation([read_csv_feed(spark, input_path, found=found)], output_path, sum(layout.lines for layout in found))
 
 
 # Curated lakes written in this process: (application id, data folder, state of its files) -> location.

@@ -31,35 +31,49 @@ class Layout(NamedTuple):
     header: str
     multiline: bool
     files: list[str]
+    lines: int
 
 
-def file_layouts(spark: SparkSession, path: str) -> list[Layout]:
-    """The layouts of all CSV files below ``path``.
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per CSV file below ``path``: its header line, its number of lines, and whether values hold line breaks.
 
-    A quoted value that goes on in the next line leaves an odd number of quotes in the line it starts in.  Like
-    Spark's own file listing, the result grows with the number of files, not with their rows.
+    A quoted value that goes on in the next line leaves an odd number of quotes in the line it starts in.
     """
     lines = spark.read.options(**FILES).text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.expr("CASE WHEN _metadata.file_block_start = 0 AND trim(value) <> '' THEN monotonically_increasing_id() END").alias("nth"),
         "value",
-        (F.length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1).alias("open"),
+        F.expr("(octet_length(value) - octet_length(replace(value, '\"', ''))) % 2 = 1").alias("open"),
+    )
+    # With a collected set among them, Spark aggregates in a hash table; for text alone it would sort all lines.
+    found = lines.groupBy("file").agg(
+        F.min_by("value", "nth").alias("header"), F.collect_set("open").alias("open"), F.count("value").alias("lines")
     )
-    first = lines.groupBy("file").agg(F.min_by("value", "nth").alias("header"), F.max("open").alias("multiline"))
-    known = first.where("header IS NOT NULL").groupBy("header", "multiline")
-    found = known.agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header", "multiline")
-    return [Layout(row.header, row.multiline, [unquote(f) for f in row.files]) for row in found.collect()]
+    return found.select("file", "header", F.array_contains("open", True).alias("multiline"), "lines")
+
+
+def file_layouts(spark: SparkSession, path: str) -> list[Layout]:
+    """The layouts of all CSV files below ``path``.
+
+    Like Spark's own file listing, the result grows with the number of files, not with their rows.
+    """
+    known = scan_files(spark, path).where("header IS NOT NULL").groupBy("header", "multiline")
+    found = known.agg(F.sort_array(F.collect_list("file")).alias("files"), F.sum("lines").alias("lines"))
+    rows = found.orderBy("header", "multiline").collect()
+    return [Layout(row.header, row.multiline, [unquote(f) for f in row.files], row.lines) for row in rows]
 
 
-def read_csv_feed(spark: SparkSession, path: str, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def read_csv_feed(
+    spark: SparkSession, path: str, columns: Sequence[str] = RAW_COLUMNS, found: Sequence[Layout] | None = None
+) -> DataFrame:
     """All rows of the CSV files below ``path`` as text columns, each file's values matched by its header.
 
     Header names count trimmed and in lower case; of equal names in one file the first counts.  A column
     that a file lacks is NULL in its rows; one that every file lacks is an error.  Quotes inside values
-    are doubled; values may hold line breaks.
+    are doubled; values may hold line breaks.  ``found`` are the files' layouts, if known already.
     """
     layouts, present = [], set()
-    for header, multiline, files in file_layouts(spark, path):
+    for header, multiline, files, _ in file_layouts(spark, path) if found is None else found:
         names = [normalize_name(name) for name in next(csv.reader([header]))]
         present.update(names)
         rows = (

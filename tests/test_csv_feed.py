@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.plans import etl
-from tarmac.sources.csv_feed import file_layouts, read_csv_feed
+from tarmac.sources.csv_feed import file_layouts, read_csv_feed, scan_files
 from tarmac.sources.raw import MissingColumnsError
 
 COLUMNS = ("origin", "dest", "arrdelay")
@@ -57,3 +57,11 @@ def test_only_files_with_line_breaks_in_values_are_read_by_one_task(spark, scrat
     assert sorted(tuple(r)[:3] for r in held["plain.csv"]) == sorted(want)
     assert sorted((tuple(r)[:3] for r in held["broken.csv"]), key=str) == sorted([*want, ("last\none", None, None)], key=str)
     assert len({r.task for r in held["plain.csv"]}) > 5 and len({r.task for r in held["broken.csv"]}) == 1
+
+
+def test_finding_the_headers_sorts_no_lines_and_counts_them(spark, scratch_dir):
+    Path(scratch_dir, "a.csv").write_text("origin,dest\n" + "A,B\n" * 5)
+    Path(scratch_dir, "b.csv").write_text("origin,dest\nC,D\n")
+    plan = scan_files(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "Sort" not in plan
+    assert [layout.lines for layout in file_layouts(spark, scratch_dir)] == [8]
