@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.ratios import exact_ratio, ratio_key
 from tarmac.operators import cleanse, dimensions, quality, reports
 from tarmac.plans import etl, jobs
+from tarmac.schema import RAW_COLUMNS
 from tarmac.sources import curated as lake
 from tarmac.sources import raw as raw_source
 from tarmac.streaming import deliveries
@@ -117,9 +118,9 @@ def test_batches_append_what_the_table_lacks(spark, odd, scratch_dir, marked):
     assert "ReadSchema: struct<row_key:bigint,row_check:bigint>" in plan and "IsNull(row_key)" in plan
 
 
-def test_appending_to_a_large_table_never_shuffles_whole_rows(spark, odd, scratch_dir, monkeypatch):
+def test_appending_to_a_large_table_never_shuffles_whole_rows(spark, scratch_dir, monkeypatch):
     """Sizes that Spark estimates don't matter: only few rows of a batch are stored already."""
-    raw = raw_source.read_raw_by_name(spark, odd, extra=deliveries.DELIVERY_COLUMNS)
+    raw = spark.createDataFrame([("1",) * len(RAW_COLUMNS)], ", ".join(f"{c} string" for c in RAW_COLUMNS))
     deliveries.ensure_table(spark, scratch_dir)
     plans = []
     monkeypatch.setattr(lake, "write_curated", lambda fact, *_, **__: plans.append(fact._jdf.queryExecution().executedPlan().toString()))
